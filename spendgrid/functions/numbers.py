@@ -33,6 +33,22 @@ def round_money(c: Column, places: int = 2) -> Column:
     return F.bround(c, places)
 
 
+# Scale at which line amounts are summed exactly: 12 decimal places keep every
+# digit of a 4-decimal usage figure and far more than a cent of any amount.
+EXACT_SUM_TYPE = "decimal(38,12)"
+
+
+def rounded_sum(c: str | Column, places: int = 2) -> Column:
+    """Sum rounded half to even, computed exactly in decimal.
+
+    Each value enters the sum as a 12-place decimal, so the total does not
+    depend on the order in which partitions are added, and an exact half-cent
+    total (frequent for 4-decimal usage figures) rounds to even as it should.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.bround(F.sum(col.cast(EXACT_SUM_TYPE)), places).cast("double")
+
+
 def python_number(text: str):
     """Read a filter value as a number the way a user means it, else None.
 
@@ -54,7 +70,9 @@ def float_text(x: Column) -> Column:
     filters on numeric columns match the common layout instead (``4.2e-05``,
     ``12345678.0``): fixed notation for decimal exponents -4 to 15, else a
     mantissa without a trailing ``.0`` and a signed exponent of at least two
-    digits. Java already prints 1e-3 <= |x| < 1e7 in fixed notation.
+    digits. Java already prints 1e-3 <= |x| < 1e7 in fixed notation. The
+    digits are Java's, which are the shortest round-trip digits except for
+    some subnormal numbers on older JVMs.
     """
     s = x.cast("string")
     sci = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
@@ -78,7 +96,8 @@ def float_text(x: Column) -> Column:
     mantissa = F.when(frac == "", lead).otherwise(F.concat(lead, F.lit("."), frac))
     exp_text = F.concat(
         F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
+        F.when(F.abs(exp) < 10, F.concat(F.lit("0"), F.abs(exp).cast("string")))
+        .otherwise(F.abs(exp).cast("string")),
     )
     scientific = F.concat(sign, mantissa, F.lit("e"), exp_text)
 

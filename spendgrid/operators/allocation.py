@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.numbers import round_money
+from ..functions.numbers import rounded_sum
 from ..schema import HEADER_NAMES
 from .filters import LineFilter, filter_from_row, filter_predicate
 
@@ -137,7 +137,7 @@ def uncategorized_breakdown(unclaimed: DataFrame) -> DataFrame:
 
     A NULL service or resource counts as ``Unknown``; a NULL usage as 0.
     """
-    out = (
+    return (
         unclaimed.where(F.col(MONTH).isNotNull())
         .select(
             MONTH,
@@ -147,14 +147,13 @@ def uncategorized_breakdown(unclaimed: DataFrame) -> DataFrame:
             F.coalesce("usage", F.lit(0.0)).alias("usage"),
         )
         .groupBy(MONTH, "service_name", "resource")
-        .agg(F.sum("cost").alias("total_cost"), F.sum("usage").alias("total_usage"))
+        .agg(rounded_sum("cost").alias("total_cost"), rounded_sum("usage").alias("total_usage"))
     )
-    return out.withColumns({c: round_money(F.col(c)) for c in ("total_cost", "total_usage")})
 
 
 def uncategorized_monthly(breakdown: DataFrame) -> DataFrame:
     """Sum of the breakdown's rounded costs by month, rounded again."""
-    return breakdown.groupBy(MONTH).agg(round_money(F.sum("total_cost")).alias("total_cost"))
+    return breakdown.groupBy(MONTH).agg(rounded_sum("total_cost").alias("total_cost"))
 
 
 def top_uncategorized(breakdown: DataFrame, n: int = 5) -> DataFrame:

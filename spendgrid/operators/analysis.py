@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.months import month_label
-from ..functions.numbers import round_money
+from ..functions.numbers import rounded_sum
 from ..functions.text import service_category
 
 MONTH = "billing_month"
@@ -31,35 +31,29 @@ def _sum(c: str) -> Column:
     return F.sum(c)
 
 
-def _rounded(df: DataFrame, *cols: str) -> DataFrame:
-    return df.withColumns({c: round_money(F.col(c)) for c in cols})
-
-
 def complete_months_only(lines: DataFrame) -> DataFrame:
     """Lines of months whose exports were complete when created."""
     return lines.where(~F.col("is_partial_month"))
 
 
-def monthly_totals(lines: DataFrame, rounded: bool = True) -> DataFrame:
+def monthly_totals(lines: DataFrame) -> DataFrame:
     """Cost, original cost and distinct services and instances per month."""
-    out = _non_null(lines, MONTH).groupBy(MONTH).agg(
-        _sum("cost").alias("total_cost"),
-        _sum("original_cost").alias("original_cost"),
+    return _non_null(lines, MONTH).groupBy(MONTH).agg(
+        rounded_sum("cost").alias("total_cost"),
+        rounded_sum("original_cost").alias("original_cost"),
         F.countDistinct("service_name").alias("unique_services"),
         F.countDistinct("instance_name").alias("unique_instances"),
     )
-    return _rounded(out, "total_cost", "original_cost") if rounded else out
 
 
 def cost_summary(lines: DataFrame) -> DataFrame:
     """Cost, usage and distinct instances per month and service."""
-    out = _non_null(lines, MONTH, "service_name").groupBy(MONTH, "service_name").agg(
-        _sum("cost").alias("total_cost"),
-        _sum("original_cost").alias("original_cost"),
-        _sum("usage_quantity").alias("total_usage"),
+    return _non_null(lines, MONTH, "service_name").groupBy(MONTH, "service_name").agg(
+        rounded_sum("cost").alias("total_cost"),
+        rounded_sum("original_cost").alias("original_cost"),
+        rounded_sum("usage_quantity").alias("total_usage"),
         F.countDistinct("instance_name").alias("unique_instances"),
     )
-    return _rounded(out, "total_cost", "original_cost", "total_usage")
 
 
 def approx_distinct_instances(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -77,26 +71,23 @@ def approx_distinct_instances(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def service_breakdown(lines: DataFrame, with_usage: bool = True) -> DataFrame:
     """Cost, usage, distinct instances and active months per service."""
-    aggs = [_sum("cost").alias("total_cost"), _sum("original_cost").alias("original_cost")]
+    aggs = [rounded_sum("cost").alias("total_cost"), rounded_sum("original_cost").alias("original_cost")]
     if with_usage:
-        aggs.append(_sum("usage_quantity").alias("total_usage"))
+        aggs.append(rounded_sum("usage_quantity").alias("total_usage"))
     aggs += [
         F.countDistinct("instance_name").alias("unique_instances"),
         F.countDistinct(MONTH).alias("months_active"),
     ]
-    out = _non_null(lines, "service_name").groupBy("service_name").agg(*aggs)
-    money = ["total_cost", "original_cost"] + (["total_usage"] if with_usage else [])
-    return _rounded(out, *money)
+    return _non_null(lines, "service_name").groupBy("service_name").agg(*aggs)
 
 
 def region_breakdown(lines: DataFrame) -> DataFrame:
     """Cost and distinct services and instances per region (blank regions kept)."""
-    out = _non_null(lines, "region").groupBy("region").agg(
-        _sum("cost").alias("total_cost"),
+    return _non_null(lines, "region").groupBy("region").agg(
+        rounded_sum("cost").alias("total_cost"),
         F.countDistinct("service_name").alias("unique_services"),
         F.countDistinct("instance_name").alias("unique_instances"),
     )
-    return _rounded(out, "total_cost")
 
 
 def summary_columns() -> list[Column]:
@@ -155,8 +146,8 @@ def top_cost_instances(lines: DataFrame, n: int = 10) -> DataFrame:
     """The n costliest instance, service and region combinations."""
     keys = ["instance_name", "service_name", "region"]
     out = _non_null(lines, *keys).groupBy(*keys).agg(
-        round_money(_sum("cost")).alias("total_cost"),
-        round_money(_sum("usage_quantity")).alias("total_usage"),
+        rounded_sum("cost").alias("total_cost"),
+        rounded_sum("usage_quantity").alias("total_usage"),
         F.countDistinct(MONTH).alias("months_active"),
     )
     return out.orderBy(F.desc("total_cost"), *keys).limit(n)
@@ -362,14 +353,13 @@ def filtered_instance_details(kept: DataFrame) -> DataFrame:
     first_region = F.min_by(
         "region", F.when(F.col("region").isNotNull(), F.struct("file_name", "line_no"))
     )
-    out = _non_null(kept, "instance_name", "service_name").groupBy("instance_name", "service_name").agg(
-        _sum("cost").alias("total_cost"),
-        _sum("original_cost").alias("original_cost"),
-        _sum("usage_quantity").alias("total_usage"),
+    return _non_null(kept, "instance_name", "service_name").groupBy("instance_name", "service_name").agg(
+        rounded_sum("cost").alias("total_cost"),
+        rounded_sum("original_cost").alias("original_cost"),
+        rounded_sum("usage_quantity").alias("total_usage"),
         F.countDistinct(MONTH).alias("months_active"),
         first_region.alias("region"),
     )
-    return _rounded(out, "total_cost", "original_cost", "total_usage")
 
 
 def line_detail(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 SELECT billing_month, service_name,
-       round_even(sum(cost), 2) AS total_cost,
-       round_even(sum(original_cost), 2) AS original_cost,
-       round_even(sum(usage_quantity), 2) AS total_usage,
+       CAST(round_even(sum(CAST(cost AS DECIMAL(38,12))), 2) AS DOUBLE) AS total_cost,
+       CAST(round_even(sum(CAST(original_cost AS DECIMAL(38,12))), 2) AS DOUBLE) AS original_cost,
+       CAST(round_even(sum(CAST(usage_quantity AS DECIMAL(38,12))), 2) AS DOUBLE) AS total_usage,
        count(DISTINCT instance_name) AS unique_instances
 FROM loaded WHERE billing_month IS NOT NULL AND service_name IS NOT NULL
 GROUP BY billing_month, service_name

@@ -1,6 +1,6 @@
 SELECT billing_month,
-       round_even(sum(cost), 2) AS total_cost,
-       round_even(sum(original_cost), 2) AS original_cost,
+       CAST(round_even(sum(CAST(cost AS DECIMAL(38,12))), 2) AS DOUBLE) AS total_cost,
+       CAST(round_even(sum(CAST(original_cost AS DECIMAL(38,12))), 2) AS DOUBLE) AS original_cost,
        count(DISTINCT instance_name) AS unique_instances,
        count(DISTINCT service_name) AS unique_services
 FROM loaded

@@ -1,6 +1,6 @@
 SELECT instance_name, service_name, region,
-       round_even(sum(cost), 2) AS total_cost,
-       round_even(sum(usage_quantity), 2) AS total_usage,
+       CAST(round_even(sum(CAST(cost AS DECIMAL(38,12))), 2) AS DOUBLE) AS total_cost,
+       CAST(round_even(sum(CAST(usage_quantity AS DECIMAL(38,12))), 2) AS DOUBLE) AS total_usage,
        count(DISTINCT billing_month) AS months_active
 FROM loaded
 WHERE instance_name IS NOT NULL AND service_name IS NOT NULL AND region IS NOT NULL

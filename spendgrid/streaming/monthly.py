@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.numbers import round_money
+from ..functions.numbers import EXACT_SUM_TYPE, rounded_sum
 from .incremental import BATCH, load_file_batch, read_parquet_or_empty
 
 MONTHLY_SCHEMA = (
@@ -30,7 +30,7 @@ MONTHLY_SCHEMA = (
     "unique_instances bigint, is_partial boolean, billing_month string"
 )
 CONTRIB_SCHEMA = (
-    "service_name string, instance_name string, cost double, original_cost double, "
+    "service_name string, instance_name string, cost decimal(38,12), original_cost decimal(38,12), "
     "is_partial boolean, billing_month string, load_batch bigint"
 )
 
@@ -49,8 +49,8 @@ def upsert_batch(files: DataFrame, batch_id: int, raw_lines: DataFrame, state_di
         loaded.where(F.col("billing_month").isNotNull())
         .groupBy("billing_month", "service_name", "instance_name")
         .agg(
-            F.sum("cost").alias("cost"),
-            F.sum("original_cost").alias("original_cost"),
+            F.sum(F.col("cost").cast(EXACT_SUM_TYPE)).alias("cost"),
+            F.sum(F.col("original_cost").cast(EXACT_SUM_TYPE)).alias("original_cost"),
             F.bool_or("is_partial_month").alias("is_partial"),
         )
         .withColumn(BATCH, F.lit(batch_id).cast("bigint"))
@@ -66,8 +66,8 @@ def upsert_batch(files: DataFrame, batch_id: int, raw_lines: DataFrame, state_di
         all_contrib.where(F.col("billing_month").isin(touched))
         .groupBy("billing_month")
         .agg(
-            round_money(F.sum("cost")).alias("total_cost"),
-            round_money(F.sum("original_cost")).alias("original_cost"),
+            rounded_sum("cost").alias("total_cost"),
+            rounded_sum("original_cost").alias("original_cost"),
             F.countDistinct("service_name").alias("unique_services"),
             F.countDistinct("instance_name").alias("unique_instances"),
             F.bool_or("is_partial").alias("is_partial"),
