@@ -39,8 +39,29 @@ def wildcard_regex(pattern: str) -> str:
     return "(?iu)^(?:" + pattern + ")$"
 
 
+# Characters with a meaning in a regular expression; a pattern without them
+# is plain text apart from its wildcards.
+_REGEX_SYNTAX = set("\\.^$|?+()[]{}")
+
+
+def _plain_ascii(text: str) -> bool:
+    return text.isascii() and not (set(text) & _REGEX_SYNTAX)
+
+
 def matches_pattern(c: Column, pattern: str) -> Column:
-    """False for NULL, else whether the value matches the pattern."""
+    """False for NULL, else whether the value matches the pattern.
+
+    Plain ASCII patterns take cheaper equivalent forms: ``*text*``, ``text*``
+    and ``*text`` (an unanchored search) become a substring test on the
+    lower-cased value and a pattern without ``*`` a lower-cased equality.
+    Anything else runs as a case-insensitive regular expression.
+    """
+    core = pattern.strip("*")
+    if core and "*" not in core and _plain_ascii(core):
+        lowered = F.lower(c)
+        if "*" in pattern:
+            return c.isNotNull() & lowered.contains(core.lower())
+        return c.isNotNull() & (lowered == F.lit(core.lower()))
     return c.isNotNull() & c.rlike(wildcard_regex(pattern))
 
 

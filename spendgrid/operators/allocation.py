@@ -87,9 +87,15 @@ def with_groups(lines: DataFrame, plan: list[GroupRules]) -> DataFrame:
 
 
 def group_line_membership(tagged: DataFrame) -> DataFrame:
-    """One row per group and member line."""
-    return tagged.select(
-        F.explode("groups").alias("group_name"), "file_id", "line_no", MONTH, "cost"
+    """One row per group and member line.
+
+    ``explode_outer`` plus a NULL filter keeps the optimizer from copying the
+    membership expression into an inferred ``size(groups) > 0`` filter, so
+    the rules are evaluated once per line.
+    """
+    return (
+        tagged.select(F.explode_outer("groups").alias("group_name"), "file_id", "line_no", MONTH, "cost")
+        .where(F.col("group_name").isNotNull())
     )
 
 
