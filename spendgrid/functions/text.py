@@ -32,10 +32,12 @@ def wildcard_regex(pattern: str) -> str:
     A pattern with ``*`` is searched anywhere in the value after each ``*``
     becomes ``.*``; a pattern without ``*`` must match the whole value. Other
     regular-expression characters keep their meaning. ``(?iu)`` makes case
-    folding cover non-ASCII letters.
+    folding cover non-ASCII letters. Leading and trailing ``*`` are dropped
+    from a searched pattern: they cannot change whether it is found, and
+    left in they make every search backtrack over the whole value.
     """
     if "*" in pattern:
-        return "(?iu)" + pattern.replace("*", ".*")
+        return "(?iu)" + pattern.strip("*").replace("*", ".*")
     return "(?iu)^(?:" + pattern + ")$"
 
 
@@ -57,6 +59,8 @@ def matches_pattern(c: Column, pattern: str) -> Column:
     Anything else runs as a case-insensitive regular expression.
     """
     core = pattern.strip("*")
+    if pattern and not core:
+        return c.isNotNull()
     if core and "*" not in core and _plain_ascii(core):
         lowered = F.lower(c)
         if "*" in pattern:
@@ -74,3 +78,18 @@ def service_category(service: Column) -> Column:
         .when(service.contains("Direct Link"), F.lit("Networking"))
         .otherwise(F.lit("Other"))
     )
+
+
+def tags_where(tags) -> Column:
+    """Array of the tags whose condition holds, in order.
+
+    ``tags`` is a list of ``(condition, value)`` pairs. The array is a
+    concatenation of one- or zero-element arrays, which stays inside
+    whole-stage code generation (a lambda filter over an array would not,
+    and would drag every rule predicate of the projection out with it).
+    """
+    parts = [F.when(cond, F.array(F.lit(value))).otherwise(F.array().cast(
+        f"array<{'bigint' if isinstance(value, int) else 'string'}>")) for cond, value in tags]
+    if not parts:
+        return F.array().cast("array<string>")
+    return F.concat(*parts) if len(parts) > 1 else parts[0]

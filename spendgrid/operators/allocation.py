@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numbers import rounded_sum
+from ..functions.text import tags_where
 from ..schema import HEADER_NAMES
 from .filters import LineFilter, filter_from_row, filter_predicate
 
@@ -81,9 +82,8 @@ def member_predicate(schema: T.StructType, group: GroupRules) -> Column:
 
 def with_groups(lines: DataFrame, plan: list[GroupRules]) -> DataFrame:
     """``lines`` plus ``groups``: the sorted names of every group a line is in."""
-    tags = [F.when(member_predicate(lines.schema, g), F.lit(g.name)) for g in plan]
-    arr = F.array(*tags) if tags else F.array().cast("array<string>")
-    return lines.withColumn("groups", F.filter(arr, lambda x: x.isNotNull()))
+    tags = [(member_predicate(lines.schema, g), g.name) for g in plan]
+    return lines.withColumn("groups", tags_where(tags))
 
 
 def group_line_membership(tagged: DataFrame) -> DataFrame:
@@ -237,20 +237,17 @@ def allocate_by_value(lines: DataFrame, plan: list[GroupRules]) -> DataFrame:
     """
     schema = lines.schema
     value_cols = [c for c in lines.columns if c not in ("file_id", "line_no", "file_name")]
-    include_tags = [F.when(_any(schema, g.includes), F.lit(g.name)) for g in plan if g.includes]
-    start_all = [F.lit(g.name) for g in plan if not g.includes and g.excludes]
-    exclude_tags = [F.when(_any(schema, g.excludes), F.lit(g.name)) for g in plan if g.excludes]
-
-    def tagged(tags: list[Column]) -> Column:
-        return F.filter(F.array(*tags), lambda x: x.isNotNull()) if tags else F.array().cast("array<string>")
+    include_tags = tags_where([(_any(schema, g.includes), g.name) for g in plan if g.includes])
+    start_all = tags_where([(F.lit(True), g.name) for g in plan if not g.includes and g.excludes])
+    exclude_tags = tags_where([(_any(schema, g.excludes), g.name) for g in plan if g.excludes])
 
     included = (
-        lines.select(F.explode(tagged(include_tags)).alias("group_name"), *value_cols).distinct()
+        lines.select(F.explode(include_tags).alias("group_name"), *value_cols).distinct()
     )
-    everything = lines.select(F.explode(tagged(start_all)).alias("group_name"), *value_cols)
+    everything = lines.select(F.explode(start_all).alias("group_name"), *value_cols)
     candidates = included.unionByName(everything)
     removed = (
-        lines.select(F.explode(tagged(exclude_tags)).alias("group_name"), *VALUE_KEY).distinct()
+        lines.select(F.explode(exclude_tags).alias("group_name"), *VALUE_KEY).distinct()
     )
     cond = [candidates["group_name"] == removed["group_name"]] + [
         candidates[k].eqNullSafe(removed[k]) for k in VALUE_KEY

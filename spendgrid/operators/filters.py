@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numbers import float_text, python_number
-from ..functions.text import matches_pattern
+from ..functions.text import matches_pattern, tags_where
 from ..schema import LINE_COLUMNS, resolve_column
 
 log = logging.getLogger(__name__)
@@ -181,10 +181,10 @@ def tag_filters(lines: DataFrame, filters: list[tuple[int, LineFilter]], *cols:
     the filters keeping it; the filter list is plan-sized, so the fan-out per
     line is bounded by it.
     """
-    tags = [F.when(filter_predicate(lines.schema, flt), F.lit(fid)) for fid, flt in filters]
-    ids = F.filter(F.array(*tags), lambda x: x.isNotNull()) if tags else F.array().cast("array<bigint>")
+    ids = tags_where([(filter_predicate(lines.schema, flt), int(fid)) for fid, flt in filters])
     keep = list(cols) if cols else lines.columns
-    return lines.select(F.explode(ids).alias("filter_id"), *keep)
+    tagged = lines.select(F.explode_outer(ids).alias("filter_id"), *keep)
+    return tagged.where(F.col("filter_id").isNotNull())
 
 
 def normalized_logic(logic: Column) -> Column:

@@ -132,12 +132,12 @@ def rejected_exports(files: DataFrame, lines: DataFrame) -> DataFrame:
 def unique_lines(lines: DataFrame) -> DataFrame:
     """Body lines with replayed copies removed: one row per (file_id, line_no).
 
-    Rows equal in ``(file_id, line_no)`` are exact copies, so a distinct over
-    all columns keeps one row per line key. It plans as a hash aggregate with
-    map-side de-duplication, where a de-duplication on the key alone would
-    need a sort-based aggregate to carry the string columns.
+    Rows equal in ``(file_id, line_no)`` are exact copies, so any one of them
+    stands for the line. De-duplicating on the key lets the optimizer drop
+    every column a job does not read before the shuffle, and the key spreads
+    evenly, so no line key can be hot.
     """
-    return lines.distinct()
+    return lines.dropDuplicates(["file_id", "line_no"])
 
 
 def load_lines(files: DataFrame, lines: DataFrame, convert: bool = True,
