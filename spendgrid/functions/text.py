@@ -50,19 +50,21 @@ def _plain_ascii(text: str) -> bool:
     return text.isascii() and not (set(text) & _REGEX_SYNTAX)
 
 
-def matches_pattern(c: Column, pattern: str) -> Column:
+def matches_pattern(c: Column, pattern: str, lowered: Column | None = None) -> Column:
     """False for NULL, else whether the value matches the pattern.
 
     Plain ASCII patterns take cheaper equivalent forms: ``*text*``, ``text*``
     and ``*text`` (an unanchored search) become a substring test on the
     lower-cased value and a pattern without ``*`` a lower-cased equality.
-    Anything else runs as a case-insensitive regular expression.
+    Anything else runs as a case-insensitive regular expression. ``lowered``
+    may name an already lower-cased copy of the value, shared by many
+    patterns on the same column.
     """
     core = pattern.strip("*")
     if pattern and not core:
         return c.isNotNull()
     if core and "*" not in core and _plain_ascii(core):
-        lowered = F.lower(c)
+        lowered = F.lower(c) if lowered is None else lowered
         if "*" in pattern:
             return c.isNotNull() & lowered.contains(core.lower())
         return c.isNotNull() & (lowered == F.lit(core.lower()))

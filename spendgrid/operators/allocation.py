@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 from ..functions.numbers import rounded_sum
 from ..functions.text import tags_where
 from ..schema import HEADER_NAMES
-from .filters import LineFilter, filter_from_row, filter_predicate
+from .filters import (LOWER_PREFIX, LineFilter, criteria_text_columns, filter_from_row, filter_predicate,
+                      with_lowered)
 
 MONTH = "billing_month"
 
@@ -82,8 +83,12 @@ def member_predicate(schema: T.StructType, group: GroupRules) -> Column:
 
 def with_groups(lines: DataFrame, plan: list[GroupRules]) -> DataFrame:
     """``lines`` plus ``groups``: the sorted names of every group a line is in."""
-    tags = [(member_predicate(lines.schema, g), g.name) for g in plan]
-    return lines.withColumn("groups", tags_where(tags))
+    filters = [f for g in plan for f in g.includes + g.excludes]
+    lowered = criteria_text_columns(lines.schema, filters)
+    prepared = with_lowered(lines, lowered)
+    schema = prepared.schema
+    tags = [(member_predicate(schema, g), g.name) for g in plan]
+    return prepared.withColumn("groups", tags_where(tags)).drop(*[LOWER_PREFIX + c for c in lowered])
 
 
 def group_line_membership(tagged: DataFrame) -> DataFrame:

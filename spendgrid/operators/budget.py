@@ -143,25 +143,36 @@ def planning_grid(group_month: DataFrame, groups: DataFrame, months: list[str])
     """Planned and not-planned cost of every group in every axis month.
 
     Besides the month rows, each group has a row with ``billing_month`` NULL
-    holding its sums over the axis months, credits included.
+    holding its sums over the axis months, credits included. The totals are
+    added across the columns of the wide grid, so the month rows and the
+    total row come out of one pass.
     """
     wide = planning_grid_wide(group_month, groups, months)
+    null_month = F.lit(None).cast("string")
     if not months:
-        empty = groups.select("group_name", F.lit(None).cast("string").alias(MONTH),
-                              F.lit(0.0).alias("planned"), F.lit(0.0).alias("not_planned"))
-        return empty.withColumn("total", F.col("planned") + F.col("not_planned"))
-    cells = F.array(*[
-        F.struct(F.lit(m).alias(MONTH), F.col(f"`{m}_planned`").alias("planned"),
-                 F.col(f"`{m}_not_planned`").alias("not_planned"))
-        for m in months
-    ])
+        cells = F.array(F.struct(null_month.alias(MONTH), F.lit(0.0).alias("planned"),
+                                 F.lit(0.0).alias("not_planned")))
+    else:
+        planned = [F.col(f"`{m}_planned`") for m in months]
+        unplanned = [F.col(f"`{m}_not_planned`") for m in months]
+        total_row = F.struct(
+            null_month.alias(MONTH),
+            _row_sum(planned).alias("planned"),
+            _row_sum(unplanned).alias("not_planned"),
+        )
+        cells = F.array(*[
+            F.struct(F.lit(m).alias(MONTH), p.alias("planned"), u.alias("not_planned"))
+            for m, p, u in zip(months, planned, unplanned)
+        ], total_row)
     long = wide.select("group_name", F.inline(cells))
-    totals = long.groupBy("group_name").agg(
-        F.lit(None).cast("string").alias(MONTH),
-        F.sum("planned").alias("planned"),
-        F.sum("not_planned").alias("not_planned"),
-    )
-    return long.unionByName(totals).withColumn("total", F.col("planned") + F.col("not_planned"))
+    return long.withColumn("total", F.col("planned") + F.col("not_planned"))
+
+
+def _row_sum(cols):
+    total = cols[0]
+    for c in cols[1:]:
+        total = total + c
+    return total
 
 
 def planning_totals(grid: DataFrame) -> DataFrame:

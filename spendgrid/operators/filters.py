@@ -61,7 +61,7 @@ def _is_numeric(dtype: T.DataType) -> bool:
     return isinstance(dtype, T.NumericType)
 
 
-def _item_predicate(c: Column, dtype: T.DataType, item) -> Column:
+def _item_predicate(c: Column, dtype: T.DataType, item, lowered: Column | None = None) -> Column:
     if isinstance(item, bool) or not isinstance(item, str):
         return c.isNotNull() & (c == F.lit(item))
     if _is_numeric(dtype):
@@ -69,20 +69,50 @@ def _item_predicate(c: Column, dtype: T.DataType, item) -> Column:
         if number is not None:
             return c.isNotNull() & (c == F.lit(number))
         return matches_pattern(float_text(c.cast("double")), item)
-    return matches_pattern(c.cast("string") if not isinstance(dtype, T.StringType) else c, item)
+    if not isinstance(dtype, T.StringType):
+        return matches_pattern(c.cast("string"), item)
+    return matches_pattern(c, item, lowered)
 
 
-def column_predicate(c: Column, dtype: T.DataType, criterion) -> Column:
+def column_predicate(c: Column, dtype: T.DataType, criterion, lowered: Column | None = None) -> Column:
     """Predicate of one criterion on one column; never NULL."""
     items = criterion if isinstance(criterion, (list, tuple)) else [criterion]
     pred = F.lit(False)
     for item in items:
-        pred = pred | _item_predicate(c, dtype, item)
+        pred = pred | _item_predicate(c, dtype, item, lowered)
     return pred
 
 
+LOWER_PREFIX = "_lower_"
+
+
+def criteria_text_columns(schema: T.StructType, filters) -> list[str]:
+    """String columns that the criteria of ``filters`` compare."""
+    types = {f.name: f.dataType for f in schema.fields}
+    cols = set()
+    for flt in filters:
+        for name in flt.criteria:
+            col = resolve_column(name, types)
+            if col is not None and isinstance(types[col], T.StringType):
+                cols.add(col)
+    return sorted(cols)
+
+
+def with_lowered(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` plus a lower-cased copy of each column, computed once per row.
+
+    Many plain-text patterns test the same column; they all read the copy
+    instead of lower-casing the value again.
+    """
+    return df.withColumns({LOWER_PREFIX + c: F.lower(F.col(c)) for c in columns})
+
+
 def filter_predicate(schema: T.StructType, flt: LineFilter) -> Column:
-    """The filter as one boolean column over rows of ``schema``, exclusion applied."""
+    """The filter as one boolean column over rows of ``schema``, exclusion applied.
+
+    Where ``schema`` carries the lower-cased copies made by
+    :func:`with_lowered`, plain-text patterns read those.
+    """
     types = {f.name: f.dataType for f in schema.fields}
     resolved: list[tuple[str, object]] = []
     unknown = 0
@@ -94,17 +124,20 @@ def filter_predicate(schema: T.StructType, flt: LineFilter) -> Column:
             continue
         resolved.append((col, criterion))
 
+    def lowered(col: str) -> Column | None:
+        return F.col(LOWER_PREFIX + col) if LOWER_PREFIX + col in types else None
+
     if not flt.uses_or:
         pred = F.lit(True)
         for col, criterion in resolved:
-            pred = pred & column_predicate(F.col(col), types[col], criterion)
+            pred = pred & column_predicate(F.col(col), types[col], criterion, lowered(col))
     else:
         months = [crit for col, crit in resolved if col == MONTH_COLUMN]
         others = [(col, crit) for col, crit in resolved if col != MONTH_COLUMN]
         if others:
             pred = F.lit(False)
             for col, criterion in others:
-                pred = pred | column_predicate(F.col(col), types[col], criterion)
+                pred = pred | column_predicate(F.col(col), types[col], criterion, lowered(col))
         elif unknown:
             pred = F.lit(False)
         else:
@@ -181,9 +214,11 @@ def tag_filters(lines: DataFrame, filters: list[tuple[int, LineFilter]], *cols:
     the filters keeping it; the filter list is plan-sized, so the fan-out per
     line is bounded by it.
     """
-    ids = tags_where([(filter_predicate(lines.schema, flt), int(fid)) for fid, flt in filters])
     keep = list(cols) if cols else lines.columns
-    tagged = lines.select(F.explode_outer(ids).alias("filter_id"), *keep)
+    prepared = with_lowered(lines, criteria_text_columns(lines.schema, [f for _, f in filters]))
+    schema = prepared.schema
+    ids = tags_where([(filter_predicate(schema, flt), int(fid)) for fid, flt in filters])
+    tagged = prepared.select(F.explode_outer(ids).alias("filter_id"), *keep)
     return tagged.where(F.col("filter_id").isNotNull())
 
 
