@@ -6,21 +6,26 @@ at a time. A table folder holds:
 * ``lines/``: the loaded lines, partitioned by ``billing_month`` and the
   ``load_batch`` that wrote them;
 * ``_rejected/``: files of a batch that had no lines, with the reason;
-* ``_committed/``: the file ids of every committed batch, by ``load_batch``.
-
-A batch writes its lines and rejections first and its commit record last.
-All three writes replace only the partitions of their own batch (dynamic
-partition overwrite), so redoing a batch after a stop rewrites the same
-partitions instead of adding rows. Readers see committed batches only, and a
-file in a committed batch is never loaded again, even when offered again.
+* ``_files/``: the file ids each batch loaded, by ``load_batch``;
+* ``_batches/``: one commit row per batch with the arrival position of its
+  last file, written last.
+
+Batch ids are consecutive and a batch starts only after the previous one
+committed, so the committed batches are exactly those up to the greatest id in
+``_batches``. Every write of a batch replaces only the partitions of that
+batch (dynamic partition overwrite): redoing a batch after a stop rewrites the
+same partitions instead of adding rows, and readers never see a batch before
+its commit row. The next batch starts after the last committed arrival
+position, so choosing it reads only new files, and a file offered again is
+skipped by checking its id against the files already loaded.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schema import LINE_COLUMNS, LINE_SCHEMA_DDL
@@ -29,7 +34,8 @@ from ..sources.exports import load_lines, name_matches_exports
 log = logging.getLogger(__name__)
 
 BATCH = "load_batch"
-COMMITTED_SCHEMA = "file_id bigint, load_batch bigint"
+FILES_SCHEMA = "file_id bigint, load_batch bigint"
+BATCHES_SCHEMA = "last_arrived_at timestamp, last_file_id bigint, file_count bigint, load_batch bigint"
 REJECTED_SCHEMA = "file_id bigint, file_name string, reason string, load_batch bigint"
 
 
@@ -45,30 +51,31 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFr
         return spark.createDataFrame([], schema)
 
 
-def committed_files(spark: SparkSession, table_dir: str) -> DataFrame:
-    """File ids of every committed batch with the batch that loaded them."""
-    return read_parquet_or_empty(spark, _path(table_dir, "_committed"), COMMITTED_SCHEMA)
+def last_commit(spark: SparkSession, table_dir: str):
+    """Commit row of the latest committed batch, or None before the first."""
+    batches = read_parquet_or_empty(spark, _path(table_dir, "_batches"), BATCHES_SCHEMA)
+    rows = batches.orderBy(F.desc(BATCH)).limit(1).collect()
+    return rows[0] if rows else None
 
 
-def committed_batches(spark: SparkSession, table_dir: str) -> list[int]:
-    """Ids of committed batches, one small row each."""
-    rows = committed_files(spark, table_dir).select(BATCH).distinct().collect()
-    return sorted(r[BATCH] for r in rows)
+def _committed_through(spark: SparkSession, table_dir: str) -> int:
+    last = last_commit(spark, table_dir)
+    return -1 if last is None else last[BATCH]
 
 
 def read_loaded_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """The lines of committed batches, one row per loaded file line."""
-    batches = committed_batches(spark, table_dir)
+    through = _committed_through(spark, table_dir)
     lines = read_parquet_or_empty(spark, _path(table_dir, "lines"), f"{LINE_SCHEMA_DDL}, {BATCH} bigint")
-    # The batch list becomes a partition filter, so uncommitted folders are not read.
-    return lines.where(F.col(BATCH).isin(batches)).select(*LINE_COLUMNS)
+    # A partition filter: folders of an uncommitted batch are not read.
+    return lines.where(F.col(BATCH) <= through).select(*LINE_COLUMNS)
 
 
 def read_rejected(spark: SparkSession, table_dir: str) -> DataFrame:
     """Quarantined files of committed batches with the reason."""
-    batches = committed_batches(spark, table_dir)
+    through = _committed_through(spark, table_dir)
     rejected = read_parquet_or_empty(spark, _path(table_dir, "_rejected"), REJECTED_SCHEMA)
-    return rejected.where(F.col(BATCH).isin(batches)).drop(BATCH)
+    return rejected.where(F.col(BATCH) <= through).drop(BATCH)
 
 
 def _write_batch_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -79,53 +86,65 @@ def _write_batch_partitions(df: DataFrame, path: str, partition_by: list[str]) -
 def load_file_batch(files: DataFrame, raw_lines: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
     """Load the given export files as batch ``batch_id`` and commit it.
 
-    ``files`` holds export_files rows already chosen for this batch (a
-    bounded number). Files that do not match the export name pattern are
-    ignored, files committed by an earlier batch are skipped and files without
-    lines are quarantined. Returns the lines written by this batch, cached
-    and with their ``load_batch``; the caller unpersists them.
+    ``files`` holds export_files rows chosen for this batch (a bounded
+    number). Files that do not match the export name pattern are ignored,
+    files loaded by an earlier batch are skipped and files without lines are
+    quarantined. Returns the lines written by this batch, cached and with
+    their ``load_batch``; the caller unpersists them.
     """
     spark = files.sparkSession
-    earlier = committed_files(spark, table_dir).where(F.col(BATCH) < batch_id).select("file_id")
-    batch_files = (
-        files.where(name_matches_exports(F.col("file_name")))
-        .dropDuplicates(["file_id"])
-        .join(earlier, "file_id", "left_anti")
-    )
+    candidates = files.where(name_matches_exports(F.col("file_name"))).dropDuplicates(["file_id"])
     # The batch is bounded by the caller's batch size, so its ids are
-    # collected and pushed into the line scan as an IN filter.
+    # collected and pushed into the scans as IN filters.
+    offered = [r["file_id"] for r in candidates.select("file_id").collect()]
+    loaded_before = read_parquet_or_empty(spark, _path(table_dir, "_files"), FILES_SCHEMA).where(
+        (F.col(BATCH) < batch_id) & F.col("file_id").isin(offered)
+    )
+    batch_files = candidates.join(loaded_before.select("file_id"), "file_id", "left_anti").persist()
     ids = [r["file_id"] for r in batch_files.select("file_id").collect()]
     lines = raw_lines.where(F.col("file_id").isin(ids)) if ids else raw_lines.limit(0)
-    loaded = load_lines(batch_files, lines).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-    loaded = loaded.persist()
+    loaded = load_lines(batch_files, lines).withColumn(BATCH, F.lit(batch_id).cast("bigint")).persist()
     _write_batch_partitions(loaded, _path(table_dir, "lines"), ["billing_month", BATCH])
 
     with_lines = loaded.select("file_id").distinct()
-    rejected = (
-        batch_files.join(with_lines, "file_id", "left_anti")
-        .select("file_id", "file_name", F.lit("no_rows").alias("reason"), F.lit(batch_id).cast("bigint").alias(BATCH))
+    tag = F.lit(batch_id).cast("bigint").alias(BATCH)
+    rejected = batch_files.join(with_lines, "file_id", "left_anti").select(
+        "file_id", "file_name", F.lit("no_rows").alias("reason"), tag
     )
     _write_batch_partitions(rejected, _path(table_dir, "_rejected"), [BATCH])
+    _write_batch_partitions(batch_files.select("file_id", tag), _path(table_dir, "_files"), [BATCH])
 
-    commit = spark.createDataFrame([(i, batch_id) for i in ids], COMMITTED_SCHEMA)
-    _write_batch_partitions(commit, _path(table_dir, "_committed"), [BATCH])
+    last = batch_files.agg(
+        F.max(F.struct("arrived_at", "file_id")).alias("last"), F.count(F.lit(1)).alias("file_count")
+    )
+    commit = last.select(
+        F.col("last.arrived_at").alias("last_arrived_at"), F.col("last.file_id").alias("last_file_id"),
+        "file_count", tag,
+    )
+    _write_batch_partitions(commit, _path(table_dir, "_batches"), [BATCH])
+    batch_files.unpersist()
     return loaded
 
 
 def next_batch_files(files: DataFrame, table_dir: str, batch_files: int) -> DataFrame:
-    """The next ``batch_files`` matching, not yet committed files in arrival order."""
+    """The next ``batch_files`` matching files after the last committed one, in arrival order."""
     spark = files.sparkSession
-    done = committed_files(spark, table_dir).select("file_id")
-    return (
-        files.where(name_matches_exports(F.col("file_name")))
-        .join(done, "file_id", "left_anti")
-        .orderBy("arrived_at", "file_id")
-        .limit(batch_files)
-    )
+    matching = files.where(name_matches_exports(F.col("file_name")))
+    batches = read_parquet_or_empty(spark, _path(table_dir, "_batches"), BATCHES_SCHEMA)
+    mark = batches.where(F.col("last_arrived_at").isNotNull()).agg(
+        F.max(F.struct("last_arrived_at", "last_file_id")).alias("m")
+    ).first()["m"]
+    if mark is not None:
+        at, fid = mark["last_arrived_at"], mark["last_file_id"]
+        later = (F.col("arrived_at") > F.lit(at)) | (
+            (F.col("arrived_at") == F.lit(at)) & (F.col("file_id") > F.lit(fid))
+        )
+        matching = matching.where(later)
+    return matching.orderBy("arrived_at", "file_id").limit(batch_files)
 
 
 def ingest_increments(files: DataFrame, raw_lines: DataFrame, table_dir: str,
-                      batch_files: int = 16, max_batches: int | None = None) -> int:
+                      batch_files: int = 64, max_batches: int | None = None) -> int:
     """Load not yet committed files in arrival order, one batch per job.
 
     Stops when every file is committed or after ``max_batches`` batches and
@@ -139,8 +158,7 @@ def ingest_increments(files: DataFrame, raw_lines: DataFrame, table_dir: str,
         if chosen.isEmpty():
             chosen.unpersist()
             break
-        previous = committed_batches(spark, table_dir)
-        batch_id = (max(previous) + 1) if previous else 0
+        batch_id = _committed_through(spark, table_dir) + 1
         load_file_batch(chosen, raw_lines, table_dir, batch_id).unpersist()
         chosen.unpersist()
         done += 1
