@@ -20,7 +20,7 @@ from ..operators import analysis as AN
 from ..operators import budget as BU
 from ..operators import saved as SV
 from ..operators.filters import LineFilter, filter_lines, filter_month_range, requested_month_check
-from ..schema import LINE_COLUMNS
+from ..schema import LINE_COLUMNS, LINE_SCHEMA_DDL
 from ..session import job_folder
 from ..sinks import write_csv, write_sorted_by_month, write_table, write_views
 from ..sources import exports as EX
@@ -111,7 +111,7 @@ def ingest(bill: Bill, out_dir: str) -> IngestResult:
     metadata = spark.read.parquet(f"{folder}/export_metadata")
     partial = EX.partial_months(metadata)
     write_table(partial, f"{folder}/partial_months")
-    lines = spark.read.parquet(f"{folder}/lines").select(*LINE_COLUMNS)
+    lines = spark.read.schema(LINE_SCHEMA_DDL).parquet(f"{folder}/lines").select(*LINE_COLUMNS)
     return IngestResult(lines, metadata, spark.read.parquet(f"{folder}/rejected_exports"),
                         spark.read.parquet(f"{folder}/partial_months"), folder)
 

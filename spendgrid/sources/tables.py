@@ -25,3 +25,19 @@ def loaded_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed, converted line items of every accepted export under ``base_dir``."""
     files, lines = read_exports(spark, base_dir)
     return load_lines(files, lines)
+
+
+def loaded_lines_of(spark: SparkSession, base_dirs: list[str]) -> DataFrame:
+    """Loaded lines of several billing folders as one table.
+
+    The folders are combined by column name; a column one folder lacks is
+    NULL for its lines, and nothing is de-duplicated across folders, so two
+    exports of the same month in different folders both count.
+    """
+    parts = [loaded_lines(spark, d) for d in base_dirs]
+    if not parts:
+        raise ValueError("no billing folder given")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
