@@ -99,19 +99,25 @@ def ingest(bill: Bill, out_dir: str) -> IngestResult:
     """Load every export and write the lines, metadata, quarantine and partial months.
 
     The loaded lines land as a Parquet table partitioned by ``billing_month``
-    so month filters later prune whole folders; the result reads that table
-    back, which also cuts the lineage of the load.
+    so month filters later prune whole folders. Which files have lines is
+    then read from the written table's ``file_id`` column, a narrow columnar
+    scan, instead of the raw lines again; the result reads the table back,
+    which also cuts the lineage of the load.
     """
+    spark = bill.spark
     folder = out_dir.rstrip("/")
     write_table(bill.lines, f"{folder}/lines", partition_by=["billing_month"])
-    write_table(bill.metadata.drop("metadata"), f"{folder}/export_metadata")
-    rejected = EX.rejected_exports(bill.files, bill.raw_lines)
+    lines = spark.read.schema(LINE_SCHEMA_DDL).parquet(f"{folder}/lines").select(*LINE_COLUMNS)
+    with_lines = EX.files_with_lines(lines).persist()
+    matching = bill.files.where(EX.name_matches_exports(F.col("file_name")))
+    metadata = EX.file_metadata(matching).join(with_lines, "file_id", "left_semi")
+    write_table(metadata.drop("metadata"), f"{folder}/export_metadata")
+    rejected = EX.discover_exports(bill.files).join(with_lines, "file_id", "left_anti").withColumn(
+        "reason", F.lit("no_rows"))
     write_table(rejected, f"{folder}/rejected_exports")
-    spark = bill.spark
+    with_lines.unpersist()
     metadata = spark.read.parquet(f"{folder}/export_metadata")
-    partial = EX.partial_months(metadata)
-    write_table(partial, f"{folder}/partial_months")
-    lines = spark.read.schema(LINE_SCHEMA_DDL).parquet(f"{folder}/lines").select(*LINE_COLUMNS)
+    write_table(EX.partial_months(metadata), f"{folder}/partial_months")
     return IngestResult(lines, metadata, spark.read.parquet(f"{folder}/rejected_exports"),
                         spark.read.parquet(f"{folder}/partial_months"), folder)
 
