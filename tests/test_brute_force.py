@@ -107,3 +107,40 @@ def test_approx_distinct_within_five_percent(spark, data_root):
     assert approx.keys() == exact.keys()
     for k, v in exact.items():
         assert abs(approx[k] - v) <= 0.05 * v
+
+
+def test_value_identity_matches_python(spark, bill, lines):
+    rules = bill.rules.collect()
+    groups = {r["group_name"] for r in rules}
+    value_cols = [c for c in lines[0] if c not in ("file_id", "line_no", "file_name")]
+    key_cols = ["account_id", "billing_month", "service_name", "instance_name", "cost"]
+    expected = {}
+    for g in groups:
+        inc = [r for r in rules if r["group_name"] == g and not r["exclude"]]
+        exc = [r for r in rules if r["group_name"] == g and r["exclude"]]
+        if inc:
+            start = {tuple(ln[c] for c in value_cols) for ln in lines
+                     if any(keeps(ln, criteria_of(r), r["logic"]) for r in inc)}
+            start = [dict(zip(value_cols, t)) for t in start]
+        else:
+            start = list(lines)
+        removed = {tuple(ln[c] for c in key_cols) for ln in lines
+                   if any(keeps(ln, criteria_of(r), r["logic"]) for r in exc)}
+        for ln in start:
+            if tuple(ln[c] for c in key_cols) in removed or ln["billing_month"] is None:
+                continue
+            cost, count = expected.get((g, ln["billing_month"]), (0.0, 0))
+            expected[(g, ln["billing_month"])] = (cost + ln["cost"], count + 1)
+    got = {(r[0], r[1]): (r[2], r[3]) for r in jobs.allocate_groups_value_identity(spark, bill.base_dir).collect()}
+    assert got.keys() == expected.keys()
+    for k, (cost, count) in expected.items():
+        assert got[k][1] == count, k
+        assert math.isclose(got[k][0], cost, rel_tol=1e-9, abs_tol=1e-6), k
+
+
+def test_numeric_pattern_matches_python(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    lines = Bill(spark, folder).lines.select("file_id", "line_no", "usage_quantity").collect()
+    expected = {(r[0], r[1]) for r in lines if re.search("1.*.5.*", repr(r[2]), re.IGNORECASE)}
+    got = {(r[0], r[1]) for r in jobs.filter_numeric_pattern(spark, folder).collect()}
+    assert got == expected
