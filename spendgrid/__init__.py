@@ -6,7 +6,7 @@ down by month, service, region and instance, allocates spend to cost groups
 by name patterns and compares each group with its budgets.
 
 Every public function takes and returns DataFrames; nothing is collected to
-the driver except plan-sized rule, budget and pivot-value lists.
+the Spark driver except plan-sized rule, budget and pivot-value lists.
 """
 
 __version__ = "0.1.0"

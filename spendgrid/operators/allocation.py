@@ -7,7 +7,7 @@ the group's include rules (or the group has only exclude rules) and none of
 its exclude rules; a group without rules has no lines. Groups are
 independent, so one line may count in several.
 
-The rules are plan-sized, so they are read on the driver and compiled into a
+The rules are plan-sized, so they are read on the Spark driver and compiled into a
 single projection: every line gets the sorted array of its groups in the same
 scan that reads it, with no join and no pass per rule.
 """
