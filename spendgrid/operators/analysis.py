@@ -393,3 +393,28 @@ def currency_audit(files_lines_native: DataFrame) -> DataFrame:
     return out.withColumn("expected_total", expected).withColumn(
         "matches", F.abs(F.col("converted_total") - F.col("expected_total")) < 0.01
     )
+
+
+def service_month_over_month(lines: DataFrame) -> DataFrame:
+    """Each service's cost per month against its previous billed month.
+
+    The lines are first reduced to one row per service and month; the window
+    then runs per service over those rows, so no task sees more than one
+    service's months.
+    """
+    monthly = (
+        _non_null(lines, "service_name", MONTH).groupBy("service_name", MONTH)
+        .agg(_sum("cost").alias("total_cost"))
+    )
+    w = Window.partitionBy("service_name").orderBy(MONTH)
+    prev_cost = F.lag("total_cost").over(w)
+    out = monthly.select(
+        "service_name", MONTH, "total_cost",
+        F.lag(MONTH).over(w).alias("previous_month"),
+        prev_cost.alias("previous_cost"),
+    )
+    change = F.col("total_cost") - F.col("previous_cost")
+    return out.withColumn("change", change).withColumn(
+        "change_pct",
+        F.when(F.col("previous_cost") != 0, change / F.col("previous_cost") * 100),
+    )

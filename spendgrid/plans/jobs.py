@@ -214,6 +214,10 @@ def top_service_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     return AN.top_service_pivot(Bill(spark, base_dir).lines, 5)
 
 
+def service_month_over_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AN.service_month_over_month(Bill(spark, base_dir).lines)
+
+
 # ---------------------------------------------------------------- filters
 
 def filter_lines_and(spark: SparkSession, base_dir: str) -> DataFrame:
