@@ -22,11 +22,6 @@ def month_label(month: Column) -> Column:
     return F.when(month.rlike(VALID_MONTH), label).otherwise(month)
 
 
-def month_start(month: Column) -> Column:
-    """First day of a ``yyyy-MM`` month as a date; NULL when not a valid month."""
-    return F.when(month.rlike(VALID_MONTH), F.to_date(F.concat(month, F.lit("-01"))))
-
-
 def period_span(period: Column) -> Column:
     """First month and month count of a budget period, or NULL when unreadable.
 

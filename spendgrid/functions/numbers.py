@@ -28,11 +28,6 @@ def is_invalid_number(c: Column) -> Column:
     return c.isNotNull() & ~c.isin(MISSING_MARKERS) & ~c.rlike(PLAIN_DECIMAL)
 
 
-def round_money(c: Column, places: int = 2) -> Column:
-    """Round half to even, the way reports show money."""
-    return F.bround(c, places)
-
-
 # Scale at which line amounts are summed exactly: 12 decimal places keep every
 # digit of a 4-decimal usage figure and far more than a cent of any amount.
 EXACT_SUM_TYPE = "decimal(38,12)"

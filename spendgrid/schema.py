@@ -45,21 +45,6 @@ NUMERIC_CELLS = [
 # Amounts that are divided by the file's exchange rate.
 CONVERTED_CELLS = ["original_cost", "volume_cost", "cost"]
 
-# Columns of a loaded line that hold numbers (filters compare them as numbers).
-NUMERIC_COLUMNS = frozenset(NUMERIC_CELLS + ["exchange_rate_used"])
-
-# Text cells copied unchanged from the export body.
-TEXT_CELLS = [
-    "service_name",
-    "instance_name",
-    "plan_name",
-    "region",
-    "resource",
-    "consumer_id",
-    "account_id",
-    "resource_group",
-]
-
 # Column order of the loaded-lines table.
 LINE_COLUMNS = [
     "file_id",

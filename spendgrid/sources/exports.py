@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import is_invalid_number, number_or_zero, parse_number
 from ..functions.text import csv_fields
-from ..schema import CONVERTED_CELLS, FALLBACK_RATE, LINE_COLUMNS, NUMERIC_CELLS
+from ..schema import CONVERTED_CELLS, EXPORT_NAME_GLOB, FALLBACK_RATE, LINE_COLUMNS, NUMERIC_CELLS
 
 # Shapes of creation times that are read; anything else is unparseable.
 _ISO_TIME = (
@@ -32,8 +32,12 @@ _ZONE_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 
 def name_matches_exports(file_name: Column) -> Column:
-    """Whole-name, case-sensitive match of the ``*instances-*.csv`` glob."""
-    return file_name.like("%instances-%.csv")
+    """Whole-name, case-sensitive match of the ``*instances-*.csv`` glob.
+
+    The glob has no ``%`` or ``_``, so it becomes a LIKE pattern by turning
+    each ``*`` into ``%``.
+    """
+    return file_name.like(EXPORT_NAME_GLOB.replace("*", "%"))
 
 
 def discover_exports(files: DataFrame) -> DataFrame:
