@@ -408,7 +408,11 @@ def full_analysis_report(spark: SparkSession, base_dir: str, out_dir: str | None
         "top_cost_instances": AN.top_cost_instances(lines, 10),
     }
     write_views(views, out)
-    return AN.overall_summary(lines)
+    # The summary row is kept as a table beside the views; returning it read
+    # back lets the cached lines go.
+    write_table(AN.overall_summary(lines), f"{out}/overall_summary")
+    lines.unpersist()
+    return spark.read.parquet(f"{out}/overall_summary")
 
 
 @dataclass
@@ -455,6 +459,7 @@ def filtered_cost_export(spark: SparkSession, base_dir: str, out_dir: str | None
     write_csv(kept, f"{out}/lines")
     write_csv(AN.filtered_monthly_costs(kept), f"{out}/monthly_costs")
     write_csv(AN.filtered_instance_details(kept), f"{out}/instance_details")
+    kept.unpersist()
     return kept
 
 
@@ -488,7 +493,10 @@ def budget_plan_report(spark: SparkSession, base_dir: str, out_dir: str | None =
     }
     for name, df in views.items():
         write_csv(df, f"{out}/{name}")
-    return group_month
+    write_table(group_month, f"{out}/group_month_table")
+    tagged.unpersist()
+    group_month.unpersist()
+    return spark.read.parquet(f"{out}/group_month_table")
 
 
 @dataclass

@@ -23,7 +23,8 @@ def test_full_report_writes_views_and_returns_summary(spark, data_root, scratch)
     summary = jobs.full_analysis_report(spark, folder, out_dir=scratch).collect()
     assert len(summary) == 1
     written = sorted(os.listdir(scratch))
-    assert written == ["cost_summary", "monthly_totals", "region_breakdown", "service_breakdown", "top_cost_instances"]
+    assert written == ["cost_summary", "monthly_totals", "overall_summary", "region_breakdown",
+                       "service_breakdown", "top_cost_instances"]
     monthly = read_csv_rows(os.path.join(scratch, "monthly_totals"))
     expected = {r["billing_month"]: r["total_cost"] for r in jobs.monthly_totals(spark, folder).collect()}
     assert {r["billing_month"]: float(r["total_cost"]) for r in monthly} == expected
@@ -61,7 +62,7 @@ def test_plan_report_writes_every_view(spark, data_root, scratch):
     gm = jobs.budget_plan_report(spark, folder, out_dir=scratch)
     assert gm.count() > 0
     assert set(os.listdir(scratch)) == {
-        "invalid_budget_entries", "planning_grid", "planning_totals", "budget_variance", "group_summary",
+        "group_month_table", "invalid_budget_entries", "planning_grid", "planning_totals", "budget_variance", "group_summary",
         "undefined_budget_months", "coverage_reconciliation", "coverage_summary", "uncategorized_breakdown"}
     invalid = read_csv_rows(os.path.join(scratch, "invalid_budget_entries"))
     assert {r["period"] for r in invalid} == {"Q5-25", "Sept-24"}
