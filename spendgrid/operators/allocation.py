@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from ..functions.numbers import rounded_sum
 from ..functions.text import tags_where
 from ..schema import HEADER_NAMES
+from ..functions.compiled import compiled
 from .filters import (LOWER_PREFIX, LineFilter, criteria_text_columns, filter_from_row, filter_predicate,
                       with_lowered)
 
@@ -51,12 +52,20 @@ def read_plan(rules: DataFrame, budget_entries: DataFrame) -> list[GroupRules]:
     """Rules of every plan group, ordered by group name then rule position.
 
     Both tables are plan-sized (they do not grow with the bill), so they are
-    collected to build the allocation expression.
+    collected, in one job, to build the allocation expression.
     """
-    names = sorted(r["group_name"] for r in plan_group_names(rules, budget_entries).collect())
+    budget_names = budget_entries.select("group_name").distinct().withColumn("_rule", F.lit(False))
+    rows = (
+        rules.withColumn("_rule", F.lit(True))
+        .unionByName(budget_names, allowMissingColumns=True)
+        .where(F.col("group_name").isNotNull())
+        .collect()
+    )
+    names = sorted({r["group_name"] for r in rows})
     inc: dict[str, list[LineFilter]] = defaultdict(list)
     exc: dict[str, list[LineFilter]] = defaultdict(list)
-    for row in rules.orderBy("group_name", "rule_pos", "rule_id").collect():
+    ordered = sorted((r for r in rows if r["_rule"]), key=lambda r: (r["group_name"], r["rule_pos"], r["rule_id"]))
+    for row in ordered:
         flt = filter_from_row(row)
         flt = LineFilter(flt.criteria, flt.logic, False)
         (exc if row["exclude"] else inc)[row["group_name"]].append(flt)
@@ -87,8 +96,11 @@ def with_groups(lines: DataFrame, plan: list[GroupRules]) -> DataFrame:
     lowered = criteria_text_columns(lines.schema, filters)
     prepared = with_lowered(lines, lowered)
     schema = prepared.schema
-    tags = [(member_predicate(schema, g), g.name) for g in plan]
-    return prepared.withColumn("groups", tags_where(tags)).drop(*[LOWER_PREFIX + c for c in lowered])
+    groups = compiled(
+        ("groups", repr(plan), schema.simpleString()),
+        lambda: tags_where([(member_predicate(schema, g), g.name) for g in plan]),
+    )
+    return prepared.withColumn("groups", groups).drop(*[LOWER_PREFIX + c for c in lowered])
 
 
 def group_line_membership(tagged: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.compiled import compiled
 from ..functions.numbers import float_text, python_number
 from ..functions.text import matches_pattern, tags_where
 from ..schema import LINE_COLUMNS, resolve_column
@@ -217,7 +218,10 @@ def tag_filters(lines: DataFrame, filters: list[tuple[int, LineFilter]], *cols:
     keep = list(cols) if cols else lines.columns
     prepared = with_lowered(lines, criteria_text_columns(lines.schema, [f for _, f in filters]))
     schema = prepared.schema
-    ids = tags_where([(filter_predicate(schema, flt), int(fid)) for fid, flt in filters])
+    ids = compiled(
+        ("filters", repr(filters), schema.simpleString()),
+        lambda: tags_where([(filter_predicate(schema, flt), int(fid)) for fid, flt in filters]),
+    )
     tagged = prepared.select(F.explode_outer(ids).alias("filter_id"), *keep)
     return tagged.where(F.col("filter_id").isNotNull())
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.compiled import compiled
 from ..functions.numbers import is_invalid_number, number_or_zero, parse_number
 from ..functions.text import csv_fields
 from ..schema import CONVERTED_CELLS, EXPORT_NAME_GLOB, FALLBACK_RATE, LINE_COLUMNS, NUMERIC_CELLS
@@ -45,7 +46,7 @@ def discover_exports(files: DataFrame) -> DataFrame:
     return files.where(name_matches_exports(F.col("file_name"))).select("file_id", "file_name")
 
 
-def _meta_pairs(files: DataFrame) -> Column:
+def _meta_pairs() -> Column:
     """Metadata key/value pairs of a file, empty keys or values dropped."""
     keys = csv_fields(F.col("meta_keys_line"))
     values = csv_fields(F.col("meta_values_line"))
@@ -76,16 +77,19 @@ def file_metadata(files: DataFrame, fallback_rate: float = FALLBACK_RATE) -> Dat
     billing_month, created_time, currency, currency_rate_text,
     exchange_rate_used, used_fallback, is_partial, has_currency, metadata.
     """
-    pairs = _meta_pairs(files)
-    with_pairs = files.select(
-        "file_id", "file_name", "arrived_at", "header", pairs.alias("_pairs")
-    )
+    pairs, columns = compiled(("file_metadata", fallback_rate), lambda: _metadata_columns(fallback_rate))
+    with_pairs = files.select("file_id", "file_name", "arrived_at", "header", pairs.alias("_pairs"))
+    return with_pairs.select(*columns)
+
+
+def _metadata_columns(fallback_rate: float):
+    pairs = _meta_pairs()
     p = F.col("_pairs")
     rate = parse_number(_meta_value(p, "Currency Rate"))
     created = F.coalesce(_meta_value(p, "Created Time"), _meta_value(p, "Creation Date"))
     month = _meta_value(p, "Billing Month")
     keys = F.array_distinct(F.transform(p, lambda x: x["k"]))
-    return with_pairs.select(
+    columns = [
         "file_id",
         "file_name",
         "arrived_at",
@@ -105,7 +109,8 @@ def file_metadata(files: DataFrame, fallback_rate: float = FALLBACK_RATE) -> Dat
                 keys, lambda k: F.try_element_at(F.filter(p, lambda x: x["k"] == k), F.lit(-1))["v"]
             ),
         ).alias("metadata"),
-    )
+    ]
+    return pairs, columns
 
 
 def files_with_lines(lines: DataFrame) -> DataFrame:
@@ -166,6 +171,12 @@ def load_lines(files: DataFrame, lines: DataFrame, convert: bool = True,
         "has_currency",
     )
     body = unique_lines(lines).join(meta, "file_id")
+    cols = compiled(("load_lines", convert, keep_native_cost), lambda: _line_columns(convert, keep_native_cost))
+    extra = ["native_cost"] if keep_native_cost else []
+    return body.withColumns(cols).select(*LINE_COLUMNS, *extra)
+
+
+def _line_columns(convert: bool, keep_native_cost: bool) -> dict[str, Column]:
     cols = {}
     for c in NUMERIC_CELLS:
         value = number_or_zero(F.col(c))
@@ -177,10 +188,9 @@ def load_lines(files: DataFrame, lines: DataFrame, convert: bool = True,
         cols["currency"] = F.when(F.col("has_currency"), F.lit("USD"))
     else:
         cols["exchange_rate_used"] = F.lit(None).cast("double")
-    extra = ["native_cost"] if keep_native_cost else []
     if keep_native_cost:
         cols["native_cost"] = number_or_zero(F.col("cost"))
-    return body.withColumns(cols).select(*LINE_COLUMNS, *extra)
+    return cols
 
 
 def invalid_numeric_cells(files: DataFrame, lines: DataFrame) -> DataFrame:
