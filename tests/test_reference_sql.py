@@ -29,7 +29,7 @@ def _key(row):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, data_root):
-    return os.path.join(data_root, request.param) if request.param == "odd" else os.path.join(data_root, "sf0.01")
+    return os.path.join(data_root, request.param)
 
 
 @pytest.fixture(scope="module")
