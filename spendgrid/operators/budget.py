@@ -256,3 +256,29 @@ def coverage_reconciliation(billed_monthly: DataFrame, actuals: DataFrame, axis:
 def planned_vs_unplanned_series(totals: DataFrame) -> DataFrame:
     """Axis months whose planned plus not-planned total is above 0."""
     return totals.where(F.col(MONTH).isNotNull() & (F.col("total") > 0))
+
+
+def group_budget_burn(group_month: DataFrame) -> DataFrame:
+    """Year-to-date actual against year-to-date budget per group and budgeted month.
+
+    Months with an unlimited budget are left out. Within each group and
+    calendar year the running sums of budget and actual run in month order,
+    and ``burn_pct`` is the running actual as a percent of the running budget
+    (NULL while that budget is 0). The window is partitioned by group and
+    year over the plan-sized group-month table.
+    """
+    rows = group_month.where(F.col("has_budget_entry") & ~F.col("is_unlimited"))
+    w = (
+        Window.partitionBy("group_name", F.substring(MONTH, 1, 4))
+        .orderBy(MONTH)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    ytd_budget = F.sum("budget").over(w)
+    ytd_actual = F.sum("actual").over(w)
+    out = rows.select(
+        "group_name", MONTH, "budget", "actual",
+        ytd_budget.alias("ytd_budget"), ytd_actual.alias("ytd_actual"),
+    )
+    return out.withColumn(
+        "burn_pct", F.when(F.col("ytd_budget") != 0, F.col("ytd_actual") / F.col("ytd_budget") * 100)
+    ).withColumn("over_budget", F.col("ytd_actual") > F.col("ytd_budget"))

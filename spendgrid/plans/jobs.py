@@ -389,6 +389,10 @@ def coverage_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return BU.coverage_reconciliation(bill.billed_monthly(), bill.actuals, bill.axis)
 
 
+def group_budget_burn(spark: SparkSession, base_dir: str) -> DataFrame:
+    return BU.group_budget_burn(Bill(spark, base_dir).group_month)
+
+
 def planned_vs_unplanned_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return BU.planned_vs_unplanned_series(Bill(spark, base_dir).planning_totals)
 

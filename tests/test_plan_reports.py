@@ -81,3 +81,20 @@ def test_reconciliation_against_line_totals(spark, folder):
         assert close(r["billed_total"], billed.get(m, 0.0)) and close(r["group_total"], actual.get(m, 0.0))
         diff = r["group_total"] - r["billed_total"]
         assert r["status"] == ("overlap" if diff > 1 else "gap" if diff < -2 else "match")
+
+
+def test_budget_burn_against_python(spark, folder, table):
+    rows = sorted((r for r in table if r["has_budget_entry"] and not r["is_unlimited"]),
+                  key=lambda r: (r["group_name"], r["billing_month"]))
+    expected, running = {}, {}
+    for r in rows:
+        key = (r["group_name"], r["billing_month"][:4])
+        b, a = running.get(key, (0.0, 0.0))
+        b, a = b + r["budget"], a + r["actual"]
+        running[key] = (b, a)
+        expected[(r["group_name"], r["billing_month"])] = (b, a)
+    got = {(r["group_name"], r["billing_month"]): (r["ytd_budget"], r["ytd_actual"])
+           for r in jobs.group_budget_burn(spark, folder).collect()}
+    assert got.keys() == expected.keys()
+    for k, (b, a) in expected.items():
+        assert close(got[k][0], b) and close(got[k][1], a)
