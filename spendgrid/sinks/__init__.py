@@ -1,4 +1,8 @@
-"""Writers of report views: CSV with headers, tab-separated detail, Parquet tables."""
+"""Writers of report views: CSV with headers, tab-separated detail, Parquet tables.
+
+Every writer refuses to write over an existing folder: jobs write into new
+folders of their own, and nothing a caller points at is ever replaced.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +16,7 @@ log = logging.getLogger(__name__)
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> str:
     """Write one view as CSV with a header row; returns the path."""
-    (df.write.mode("overwrite").option("header", True).option("sep", sep)
+    (df.write.mode("errorifexists").option("header", True).option("sep", sep)
      .option("emptyValue", "").csv(path))
     return path
 
@@ -40,13 +44,13 @@ def write_sorted_by_month(df: DataFrame, path: str, order: list[Column], month:
     in name order, continue the row order. The partitioned write keeps the
     sort because its required ordering (the month) is a prefix of ``order``.
     """
-    (df.orderBy(*order).write.mode("overwrite").partitionBy(month)
+    (df.orderBy(*order).write.mode("errorifexists").partitionBy(month)
      .option("header", True).option("sep", sep).option("emptyValue", "").csv(path))
     return path
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> str:
+                mode: str = "errorifexists") -> str:
     """Write a Parquet table, optionally partitioned."""
     writer = df.write.mode(mode)
     if partition_by:

@@ -4,25 +4,24 @@ Files are loaded in arrival order (``arrived_at``, then ``file_id``), a batch
 at a time. A table folder holds:
 
 * ``lines/``: the loaded lines, partitioned by ``billing_month`` and the
-  ``load_batch`` that wrote them;
-* ``_rejected/``: files of a batch that had no lines, with the reason;
-* ``_files/``: the file ids each batch loaded, by ``load_batch``;
-* ``_batches/``: one commit row per batch with the arrival position of its
-  last file, written last.
-
-Batch ids are consecutive and a batch starts only after the previous one
-committed, so the committed batches are exactly those up to the greatest id in
-``_batches``. Every write of a batch replaces only the partitions of that
-batch (dynamic partition overwrite): redoing a batch after a stop rewrites the
-same partitions instead of adding rows, and readers never see a batch before
-its commit row. The next batch starts after the last committed arrival
-position, so choosing it reads only new files, and a file offered again is
-skipped by checking its id against the files already loaded.
+  ``load_attempt`` that wrote them;
+* ``_rejected/``: files of an attempt that had no lines, with the reason;
+* ``_files/``: the file ids each attempt loaded;
+* ``_batches/``: one commit row per batch naming the attempt that completed
+  it and the arrival position of its last file, written last.
+
+Everything is appended and nothing is ever replaced or removed. Each try of a
+batch writes under a new attempt id; only the attempt named by the batch's
+commit row is read, so the leftovers of a try that stopped before its commit
+stay invisible. A batch that already has a commit row is never loaded again,
+the next batch starts after the last committed arrival position, and a file
+offered again is skipped by checking its id against the committed files.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +33,12 @@ from ..sources.exports import load_lines, name_matches_exports
 log = logging.getLogger(__name__)
 
 BATCH = "load_batch"
-FILES_SCHEMA = "file_id bigint, load_batch bigint"
-BATCHES_SCHEMA = "last_arrived_at timestamp, last_file_id bigint, file_count bigint, load_batch bigint"
-REJECTED_SCHEMA = "file_id bigint, file_name string, reason string, load_batch bigint"
+ATTEMPT = "load_attempt"
+FILES_SCHEMA = "file_id bigint, load_attempt string"
+BATCHES_SCHEMA = (
+    "load_attempt string, last_arrived_at timestamp, last_file_id bigint, file_count bigint, load_batch bigint"
+)
+REJECTED_SCHEMA = "file_id bigint, file_name string, reason string, load_attempt string"
 
 
 def _path(table_dir: str, part: str) -> str:
@@ -51,36 +53,41 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFr
         return spark.createDataFrame([], schema)
 
 
-def last_commit(spark: SparkSession, table_dir: str):
-    """Commit row of the latest committed batch, or None before the first."""
-    batches = read_parquet_or_empty(spark, _path(table_dir, "_batches"), BATCHES_SCHEMA)
-    rows = batches.orderBy(F.desc(BATCH)).limit(1).collect()
-    return rows[0] if rows else None
+def commits(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Commit rows, one per committed batch."""
+    return read_parquet_or_empty(spark, _path(table_dir, "_batches"), BATCHES_SCHEMA)
+
+
+def committed_attempts(spark: SparkSession, table_dir: str) -> list[str]:
+    """Attempt ids of the committed batches; one small row per batch."""
+    return [r[ATTEMPT] for r in commits(spark, table_dir).select(ATTEMPT).collect()]
 
 
 def _committed_through(spark: SparkSession, table_dir: str) -> int:
-    last = last_commit(spark, table_dir)
-    return -1 if last is None else last[BATCH]
+    last = commits(spark, table_dir).agg(F.max(BATCH)).first()[0]
+    return -1 if last is None else last
+
+
+def _committed_part(spark: SparkSession, table_dir: str, part: str, schema: str) -> DataFrame:
+    attempts = committed_attempts(spark, table_dir)
+    table = read_parquet_or_empty(spark, _path(table_dir, part), schema)
+    # A partition filter: folders of attempts without a commit row are not read.
+    return table.where(F.col(ATTEMPT).isin(attempts))
 
 
 def read_loaded_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """The lines of committed batches, one row per loaded file line."""
-    through = _committed_through(spark, table_dir)
-    lines = read_parquet_or_empty(spark, _path(table_dir, "lines"), f"{LINE_SCHEMA_DDL}, {BATCH} bigint")
-    # A partition filter: folders of an uncommitted batch are not read.
-    return lines.where(F.col(BATCH) <= through).select(*LINE_COLUMNS)
+    lines = _committed_part(spark, table_dir, "lines", f"{LINE_SCHEMA_DDL}, {ATTEMPT} string")
+    return lines.select(*LINE_COLUMNS)
 
 
 def read_rejected(spark: SparkSession, table_dir: str) -> DataFrame:
     """Quarantined files of committed batches with the reason."""
-    through = _committed_through(spark, table_dir)
-    rejected = read_parquet_or_empty(spark, _path(table_dir, "_rejected"), REJECTED_SCHEMA)
-    return rejected.where(F.col(BATCH) <= through).drop(BATCH)
+    return _committed_part(spark, table_dir, "_rejected", REJECTED_SCHEMA).drop(ATTEMPT)
 
 
-def _write_batch_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+def _append(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def load_file_batch(files: DataFrame, raw_lines: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
@@ -88,40 +95,45 @@ def load_file_batch(files: DataFrame, raw_lines: DataFrame, table_dir: str, batc
 
     ``files`` holds export_files rows chosen for this batch (a bounded
     number). Files that do not match the export name pattern are ignored,
-    files loaded by an earlier batch are skipped and files without lines are
-    quarantined. Returns the lines written by this batch, cached and with
-    their ``load_batch``; the caller unpersists them.
+    files of committed batches are skipped and files without lines are
+    quarantined. When the batch is already committed nothing is written and
+    its committed lines are returned. Returns the batch's lines, cached and
+    tagged with their ``load_attempt``; the caller unpersists them.
     """
     spark = files.sparkSession
+    done = commits(spark, table_dir).where(F.col(BATCH) == batch_id).collect()
+    if done:
+        lines = read_parquet_or_empty(spark, _path(table_dir, "lines"), f"{LINE_SCHEMA_DDL}, {ATTEMPT} string")
+        return lines.where(F.col(ATTEMPT) == done[0][ATTEMPT]).persist()
+
+    attempt = f"{batch_id:09d}-{uuid.uuid4().hex[:12]}"
+    tag = F.lit(attempt).alias(ATTEMPT)
     candidates = files.where(name_matches_exports(F.col("file_name"))).dropDuplicates(["file_id"])
     # The batch is bounded by the caller's batch size, so its ids are
     # collected and pushed into the scans as IN filters.
     offered = [r["file_id"] for r in candidates.select("file_id").collect()]
-    loaded_before = read_parquet_or_empty(spark, _path(table_dir, "_files"), FILES_SCHEMA).where(
-        (F.col(BATCH) < batch_id) & F.col("file_id").isin(offered)
-    )
+    loaded_before = _committed_part(spark, table_dir, "_files", FILES_SCHEMA).where(F.col("file_id").isin(offered))
     batch_files = candidates.join(loaded_before.select("file_id"), "file_id", "left_anti").persist()
     ids = [r["file_id"] for r in batch_files.select("file_id").collect()]
     lines = raw_lines.where(F.col("file_id").isin(ids)) if ids else raw_lines.limit(0)
-    loaded = load_lines(batch_files, lines).withColumn(BATCH, F.lit(batch_id).cast("bigint")).persist()
-    _write_batch_partitions(loaded, _path(table_dir, "lines"), ["billing_month", BATCH])
+    loaded = load_lines(batch_files, lines).withColumn(ATTEMPT, F.lit(attempt)).persist()
+    _append(loaded, _path(table_dir, "lines"), ["billing_month", ATTEMPT])
 
     with_lines = loaded.select("file_id").distinct()
-    tag = F.lit(batch_id).cast("bigint").alias(BATCH)
     rejected = batch_files.join(with_lines, "file_id", "left_anti").select(
         "file_id", "file_name", F.lit("no_rows").alias("reason"), tag
     )
-    _write_batch_partitions(rejected, _path(table_dir, "_rejected"), [BATCH])
-    _write_batch_partitions(batch_files.select("file_id", tag), _path(table_dir, "_files"), [BATCH])
+    _append(rejected, _path(table_dir, "_rejected"), [ATTEMPT])
+    _append(batch_files.select("file_id", tag), _path(table_dir, "_files"), [ATTEMPT])
 
     last = batch_files.agg(
         F.max(F.struct("arrived_at", "file_id")).alias("last"), F.count(F.lit(1)).alias("file_count")
     )
     commit = last.select(
-        F.col("last.arrived_at").alias("last_arrived_at"), F.col("last.file_id").alias("last_file_id"),
-        "file_count", tag,
+        tag, F.col("last.arrived_at").alias("last_arrived_at"), F.col("last.file_id").alias("last_file_id"),
+        "file_count", F.lit(batch_id).cast("bigint").alias(BATCH),
     )
-    _write_batch_partitions(commit, _path(table_dir, "_batches"), [BATCH])
+    _append(commit.coalesce(1), _path(table_dir, "_batches"), [BATCH])
     batch_files.unpersist()
     return loaded
 
@@ -130,8 +142,7 @@ def next_batch_files(files: DataFrame, table_dir: str, batch_files: int) -> Data
     """The next ``batch_files`` matching files after the last committed one, in arrival order."""
     spark = files.sparkSession
     matching = files.where(name_matches_exports(F.col("file_name")))
-    batches = read_parquet_or_empty(spark, _path(table_dir, "_batches"), BATCHES_SCHEMA)
-    mark = batches.where(F.col("last_arrived_at").isNotNull()).agg(
+    mark = commits(spark, table_dir).where(F.col("last_arrived_at").isNotNull()).agg(
         F.max(F.struct("last_arrived_at", "last_file_id")).alias("m")
     ).first()["m"]
     if mark is not None:
@@ -149,7 +160,8 @@ def ingest_increments(files: DataFrame, raw_lines: DataFrame, table_dir: str,
 
     Stops when every file is committed or after ``max_batches`` batches and
     returns the number of batches run. Calling it again resumes after the
-    last committed batch; an uncommitted batch left by a stop is redone.
+    last committed batch; a batch left without a commit by a stop is tried
+    again under a new attempt.
     """
     spark = files.sparkSession
     done = 0

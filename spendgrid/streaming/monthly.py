@@ -3,47 +3,62 @@
 The stream carries ``export_files`` rows as files arrive. Each micro-batch
 (in ``foreachBatch``) loads the new files' lines through the exactly-once
 batch loader, reduces them to one contribution row per month, service and
-instance, and then recomputes the months it touched from all contributions
-so far, replacing those months' rows of the monthly table (an upsert by
-``billing_month`` through dynamic partition overwrite). A late file for an
-old month simply touches that month again.
-
-Every write of a micro-batch replaces only partitions named by its batch id
-or by the months it touched, and Structured Streaming redoes an unfinished
-batch with the same id and the same files after a restart, so nothing is
-counted twice. Months are recomputed from the contributions, which are far
-smaller than the lines, so a late file costs work in proportion to its
-month's distinct services and instances, not to the month's lines.
+instance, and then recomputes the months it touched from all committed
+contributions, writing a new version of those months' rows to the monthly
+table: an upsert by ``billing_month`` where readers take each month's latest
+version. A late file for an old month simply touches that month again.
+
+All writes append under a fresh try id and become visible through a commit
+row written last, so a micro-batch that Structured Streaming redoes after a
+restart neither double counts nor needs to remove anything. Months are
+recomputed from the contributions, which are far smaller than the lines, so
+a late file costs work in proportion to its month's distinct services and
+instances, not to the month's lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.numbers import EXACT_SUM_TYPE, rounded_sum
 from .incremental import BATCH, load_file_batch, read_parquet_or_empty
 
+TRY = "month_try"
 MONTHLY_SCHEMA = (
     "total_cost double, original_cost double, unique_services bigint, "
-    "unique_instances bigint, is_partial boolean, billing_month string"
+    "unique_instances bigint, is_partial boolean, load_batch bigint, billing_month string, month_try string"
 )
 CONTRIB_SCHEMA = (
     "service_name string, instance_name string, cost decimal(38,12), original_cost decimal(38,12), "
-    "is_partial boolean, billing_month string, load_batch bigint"
+    "is_partial boolean, billing_month string, month_try string"
 )
+COMMIT_SCHEMA = "month_try string, load_batch bigint"
 
 
 def _paths(state_dir: str) -> dict[str, str]:
     base = state_dir.rstrip("/")
-    return {"table": f"{base}/ingest", "contrib": f"{base}/contributions", "monthly": f"{base}/monthly"}
+    return {"table": f"{base}/ingest", "contrib": f"{base}/contributions", "monthly": f"{base}/monthly",
+            "commits": f"{base}/_month_commits"}
+
+
+def _committed_tries(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    return read_parquet_or_empty(spark, paths["commits"], COMMIT_SCHEMA)
 
 
 def upsert_batch(files: DataFrame, batch_id: int, raw_lines: DataFrame, state_dir: str) -> None:
     """Apply one micro-batch of arrived files to the monthly table."""
     paths = _paths(state_dir)
     spark = files.sparkSession
+    commits = _committed_tries(spark, paths)
+    if commits.where(F.col(BATCH) == batch_id).limit(1).count():
+        return
+    tries = [r[TRY] for r in commits.select(TRY).collect()]
+    this_try = f"{batch_id:09d}-{uuid.uuid4().hex[:12]}"
+
     loaded = load_file_batch(files, raw_lines, paths["table"], batch_id)
     contrib = (
         loaded.where(F.col("billing_month").isNotNull())
@@ -53,28 +68,30 @@ def upsert_batch(files: DataFrame, batch_id: int, raw_lines: DataFrame, state_di
             F.sum(F.col("original_cost").cast(EXACT_SUM_TYPE)).alias("original_cost"),
             F.bool_or("is_partial_month").alias("is_partial"),
         )
-        .withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        .withColumn(TRY, F.lit(this_try))
     )
-    (contrib.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("billing_month", BATCH).parquet(paths["contrib"]))
-    touched = [r["billing_month"] for r in contrib.select("billing_month").distinct().collect()]
+    contrib.write.mode("append").partitionBy("billing_month", TRY).parquet(paths["contrib"])
+    touched = [r["billing_month"] for r in
+               read_parquet_or_empty(spark, paths["contrib"], CONTRIB_SCHEMA)
+               .where(F.col(TRY) == this_try).select("billing_month").distinct().collect()]
     loaded.unpersist()
-    if not touched:
-        return
-    all_contrib = read_parquet_or_empty(spark, paths["contrib"], CONTRIB_SCHEMA)
-    months = (
-        all_contrib.where(F.col("billing_month").isin(touched))
-        .groupBy("billing_month")
-        .agg(
-            rounded_sum("cost").alias("total_cost"),
-            rounded_sum("original_cost").alias("original_cost"),
-            F.countDistinct("service_name").alias("unique_services"),
-            F.countDistinct("instance_name").alias("unique_instances"),
-            F.bool_or("is_partial").alias("is_partial"),
+    if touched:
+        months = (
+            read_parquet_or_empty(spark, paths["contrib"], CONTRIB_SCHEMA)
+            .where(F.col(TRY).isin(tries + [this_try]) & F.col("billing_month").isin(touched))
+            .groupBy("billing_month")
+            .agg(
+                rounded_sum("cost").alias("total_cost"),
+                rounded_sum("original_cost").alias("original_cost"),
+                F.countDistinct("service_name").alias("unique_services"),
+                F.countDistinct("instance_name").alias("unique_instances"),
+                F.bool_or("is_partial").alias("is_partial"),
+            )
+            .withColumns({BATCH: F.lit(batch_id).cast("bigint"), TRY: F.lit(this_try)})
         )
-    )
-    (months.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("billing_month").parquet(paths["monthly"]))
+        months.write.mode("append").partitionBy("billing_month", TRY).parquet(paths["monthly"])
+    commit = spark.createDataFrame([(this_try, batch_id)], COMMIT_SCHEMA)
+    commit.coalesce(1).write.mode("append").partitionBy(BATCH).parquet(paths["commits"])
 
 
 def start_monthly_totals_stream(file_stream: DataFrame, raw_lines: DataFrame, state_dir: str,
@@ -94,8 +111,14 @@ def start_monthly_totals_stream(file_stream: DataFrame, raw_lines: DataFrame, st
 
 
 def read_monthly_totals(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The monthly table: one row per month the stream has loaded."""
-    monthly = read_parquet_or_empty(spark, _paths(state_dir)["monthly"], MONTHLY_SCHEMA)
-    return monthly.select(
-        "billing_month", "total_cost", "original_cost", "unique_services", "unique_instances", "is_partial"
+    """The monthly table: the latest committed version of every loaded month."""
+    paths = _paths(state_dir)
+    tries = [r[TRY] for r in _committed_tries(spark, paths).select(TRY).collect()]
+    versions = read_parquet_or_empty(spark, paths["monthly"], MONTHLY_SCHEMA).where(F.col(TRY).isin(tries))
+    # One row per month and version: the window sees one month's versions only.
+    latest = Window.partitionBy("billing_month").orderBy(F.desc(BATCH))
+    return (
+        versions.withColumn("_v", F.row_number().over(latest)).where(F.col("_v") == 1)
+        .select("billing_month", "total_cost", "original_cost", "unique_services", "unique_instances",
+                "is_partial")
     )

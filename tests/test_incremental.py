@@ -56,16 +56,17 @@ def test_redone_batch_after_a_stop_and_reoffered_files(spark, exports, scratch):
     ingest_increments(files, lines, table, batch_files=4, max_batches=1)
     before = read_loaded_lines(spark, table).count()
     # A stop after the lines of batch 1 were written but before its commit:
-    # readers do not see them, and the batch is redone from the same files,
-    # rewriting the same folders.
+    # readers do not see them, and the batch is tried again under a new
+    # attempt, the stopped one staying unread.
     chosen = next_batch_files(files, table, 4)
-    half = load_lines(chosen, lines).withColumn("load_batch", F.lit(1).cast("bigint"))
-    half.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("billing_month", "load_batch").parquet(os.path.join(table, "lines"))
+    half = load_lines(chosen, lines).withColumn("load_attempt", F.lit("000000001-stopped"))
+    half.write.mode("append").partitionBy("billing_month", "load_attempt").parquet(os.path.join(table, "lines"))
     assert read_loaded_lines(spark, table).count() == before
     ingest_increments(files, lines, table, batch_files=4)
-    # Offering every file again loads nothing more.
+    # Offering every file again loads nothing more, and a committed batch is
+    # not loaded twice.
     load_file_batch(files, lines, table, 99).unpersist()
+    load_file_batch(files, lines, table, 0).unpersist()
     assert rows_of(read_loaded_lines(spark, table)) == rows_of(load_lines(files, lines))
 
 
