@@ -119,12 +119,14 @@ def kept_range(df):
     return sorted(r[0] for r in filter_month_range(df, "2024-07", "2025-06").select("line_no").collect())
 
 
-def test_filter_stays_in_the_scan_without_python(spark, tmp_path):
+def test_filter_stays_in_the_scan_without_python(spark, tmp_path, capsys):
     df = lines_df(spark, [dict(instance_name="prod-1", cost=1.0)])
     df.write.parquet(str(tmp_path / "l"))
     plan = filter_lines(spark.read.parquet(str(tmp_path / "l")),
                         LineFilter({"instance_name": ["*prod*"], "billing_month": ["2025-01"]}, "or"))
-    text = plan._jdf.queryExecution().executedPlan().toString()
+    capsys.readouterr()
+    plan.explain(mode="formatted")
+    text = capsys.readouterr().out
     assert "PythonUDF" not in text and "BatchEvalPython" not in text
     assert "PushedFilters" in text and "billing_month" in text
     assert rows_of(plan, "line_no") == [(1,)]
