@@ -117,9 +117,18 @@ def group_line_membership(tagged: DataFrame) -> DataFrame:
 
 
 def uncategorized_lines(tagged: DataFrame) -> DataFrame:
-    """Lines that no group claims."""
-    return tagged.where(F.size("groups") == 0).select(
-        "file_id", "line_no", MONTH, "service_name", "resource", "cost", "usage"
+    """Lines that no group claims.
+
+    ``explode_outer`` gives a line without groups exactly one row with a NULL
+    group; filtering on that generated column keeps the optimizer from
+    pushing a ``size(groups)`` test, and with it a second evaluation of every
+    rule, below the projection that computes the groups.
+    """
+    return (
+        tagged.select(F.explode_outer("groups").alias("_group"), "file_id", "line_no", MONTH,
+                      "service_name", "resource", "cost", "usage")
+        .where(F.col("_group").isNull())
+        .drop("_group")
     )
 
 
@@ -205,9 +214,12 @@ def group_overlap_pairs(tagged: DataFrame) -> DataFrame:
             ),
         )
     )
+    # explode_outer and a NULL filter on the generated pair, for the same
+    # reason as in uncategorized_lines: no size test gets pushed below the
+    # projection that evaluates the rules.
     return (
-        tagged.where(F.size("groups") >= 2)
-        .select(F.explode(pairs).alias("p"), "cost")
+        tagged.select(F.explode_outer(pairs).alias("p"), "cost")
+        .where(F.col("p").isNotNull())
         .groupBy(F.col("p.group_a").alias("group_a"), F.col("p.group_b").alias("group_b"))
         .agg(F.count(F.lit(1)).alias("shared_lines"), F.sum("cost").alias("shared_cost"))
     )
