@@ -270,14 +270,16 @@ def allocate_by_value(lines: DataFrame, plan: list[GroupRules]) -> DataFrame:
     start_all = tags_where([(F.lit(True), g.name) for g in plan if not g.includes and g.excludes])
     exclude_tags = tags_where([(_any(schema, g.excludes), g.name) for g in plan if g.excludes])
 
-    included = (
-        lines.select(F.explode(include_tags).alias("group_name"), *value_cols).distinct()
-    )
-    everything = lines.select(F.explode(start_all).alias("group_name"), *value_cols)
+    def per_group(tags: Column, cols: list[str]) -> DataFrame:
+        # explode_outer and a NULL filter: no inferred size test re-evaluates the rules.
+        return lines.select(F.explode_outer(tags).alias("group_name"), *cols).where(
+            F.col("group_name").isNotNull()
+        )
+
+    included = per_group(include_tags, value_cols).distinct()
+    everything = per_group(start_all, value_cols)
     candidates = included.unionByName(everything)
-    removed = (
-        lines.select(F.explode(exclude_tags).alias("group_name"), *VALUE_KEY).distinct()
-    )
+    removed = per_group(exclude_tags, VALUE_KEY).distinct()
     cond = [candidates["group_name"] == removed["group_name"]] + [
         candidates[k].eqNullSafe(removed[k]) for k in VALUE_KEY
     ]
