@@ -141,3 +141,15 @@ def test_rule_validation(spark):
     ], RULES_SCHEMA)
     assert rows_of(AL.rule_validation(rules)) == [(1, "A", "unknown_column"), (2, "B", "empty_list"),
                                                   (3, "C", "no_criteria"), (5, "E", "empty_list")]
+
+
+def test_rules_are_evaluated_once_per_line(spark, capsys):
+    lines = lines_df(spark, [dict(instance_name="zzq-1", cost=1.0), dict(instance_name="other", cost=2.0)])
+    _, _, p = plan(spark, [rule(1, "Z", 1, instances=["zzq-*"]), rule(2, "Y", 1, instances=["*"])])
+    tagged = AL.with_groups(lines, p)
+    for df in (AL.group_line_membership(tagged), AL.uncategorized_lines(tagged),
+               AL.group_overlap_pairs(tagged), AL.allocate_by_value(lines, p)):
+        capsys.readouterr()
+        df.explain()
+        physical = capsys.readouterr().out
+        assert physical.count("zzq-") == 1, physical
