@@ -9,6 +9,7 @@ the ids of its space- and line-separated pieces, one after the other.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 
@@ -22,6 +23,22 @@ def independent_pieces(text: str) -> list[str]:
     return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
 
+class PieceCache(dict):
+    """Encoded pieces by their text; cleared when it holds ``limit`` of them, so memory stays bounded."""
+
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 600_000, longest: int = 100):
+        super().__init__()
+        self.encode, self.limit, self.longest = encode, limit, longest
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.encode(piece)
+        if len(piece) <= self.longest:
+            if len(self) >= self.limit:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 class Numbers(dict):
     """Numbers distinct strings in order of appearance."""
 

@@ -9,9 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendgrid.llm import bpe, quality, simhash, token_counts
+from spendgrid.llm import bpe, quality, simhash, token_counts, token_files, topk
 from spendgrid.llm.tables import corpus_table
+from spendgrid.session import job_folder
 
 
 def vocabulary(name: str) -> str:
@@ -38,3 +40,16 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
     forest = quality.fit_quality_forest(docs, corpus_table(spark, folder, "labels"))
     return quality.judge(docs, forest).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, folder: str, every: int = 100, k: int = 10) -> DataFrame:
+    """The highest inner products of every hundredth vector with all others, on components in 1/1024."""
+    vectors = corpus_table(spark, folder, "embeddings").select("vec_id", topk.whole_components("embedding").alias("vector"))
+    return topk.nearest(vectors, vectors.where(F.col("vec_id") % every == 0), k)
+
+
+def token_file_documents(spark: SparkSession, folder: str, tokenizer: str | None = None, out: str | None = None) -> DataFrame:
+    """Writes all documents as raw token ids and returns what the files hold of each."""
+    out = out or job_folder(spark, "token-files")
+    token_files.write_token_files(corpus_table(spark, folder, "documents"), out, tokenizer or vocabulary("byte_bpe_50k.json"))
+    return token_files.stored_documents(spark, out)
