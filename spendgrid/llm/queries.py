@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgrid.llm import bpe, quality, simhash, token_counts, token_files, topk
+from spendgrid.llm import bpe, chunks, lines, mixing, quality, simhash, token_counts, token_files, topk
 from spendgrid.llm.tables import corpus_table
 from spendgrid.session import job_folder
 
@@ -53,3 +53,19 @@ def token_file_documents(spark: SparkSession, folder: str, tokenizer: str | None
     out = out or job_folder(spark, "token-files")
     token_files.write_token_files(corpus_table(spark, folder, "documents"), out, tokenizer or vocabulary("byte_bpe_50k.json"))
     return token_files.stored_documents(spark, out)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading order of all documents that mixes their sources by the square root of their size."""
+    docs = corpus_table(spark, folder, "documents")
+    return mixing.mixed_order(docs, mixing.tempered_shares(docs)).select("doc_id", "source", "slot", "place")
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of a document that stood before."""
+    return chunks.repeated_passages(corpus_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that stood before, equal or similar."""
+    return lines.without_repeated_lines(corpus_table(spark, folder, "documents"))
