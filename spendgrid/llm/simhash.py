@@ -57,36 +57,37 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(compute, f"doc_id {key}, simhash long")
 
 
-def _mask(positions: tuple[int, ...]) -> int:
-    mask = sum(255 << 8 * p for p in positions)
-    return mask - (mask >> 63 << 64)
+def _entries(choices: list[tuple[int, ...]]) -> Column:
+    """An index entry for each choice of byte positions: the set of positions as bits, and what stands there."""
+    def entry(positions: tuple[int, ...]) -> Column:
+        mask = sum(255 << 8 * p for p in positions)
+        standing = F.col("simhash").bitwiseAND(F.lit(mask - (mask >> 63 << 64)))
+        return F.struct(F.lit(_position_set(positions)).alias("at"), standing.alias("bytes"))
 
+    return F.array(*map(entry, choices))
 
-def _entries(choices: list[tuple[int, ...]]) -> Column:
-    """One index entry for each choice of byte positions: the positions and what stands there."""
-    return F.explode(F.array(*(F.struct(F.lit("".join(map(str, c))).alias("at"),
-                                        F.col("simhash").bitwiseAND(F.lit(_mask(c))).alias("bytes")) for c in choices)))
+
+def _position_set(positions: tuple[int, ...]) -> int:
+    return sum(1 << p for p in positions)
 
 
 def positional_index(prints: DataFrame, crowded: int = CROWDED_ENTRY) -> DataFrame:
     """Files the rows of ``prints`` (distinct ``simhash``, any further columns) under ``at`` and ``bytes``.
 
-    Any two rows within ``MAX_BITS`` bits of each other share an entry.
+    Any two rows within ``MAX_BITS`` bits of each other share an entry; a row may
+    be in an entry twice.
     """
     columns = [F.col(c) for c in prints.columns]
     threes = [c for half in HALVES for c in combinations(half, 3)]
-    index = prints.select(*columns, _entries(threes).alias("entry")).select(*columns, "entry.*")
+    index = prints.select(*columns, F.explode(_entries(threes)).alias("entry")).select(*columns, "entry.*")
     full = index.groupBy("at", "bytes").count().where(F.col("count") > crowded).select("at", "bytes")
-    divided = [
-        index.where(F.col("at") == "".join(map(str, three))).join(full, ["at", "bytes"], "left_semi")
-        .select(*columns, _entries([(*three, *two) for two in combinations(sorted({*range(8)} - {*three}), 2)]).alias("e"))
-        .select(*columns, F.concat(F.lit("".join(map(str, three)) + "+"), "e.at").alias("at"), "e.bytes")
-        for three in threes
-    ]
-    out = index.join(full, ["at", "bytes"], "left_anti").select(*columns, "at", "bytes")
-    for part in divided:
-        out = out.unionByName(part)
-    return out
+    finer = F.lit(None)
+    for three in threes:
+        fives = [(*three, *two) for two in combinations(sorted({*range(8)} - {*three}), 2)]
+        finer = F.when(F.col("at") == _position_set(three), _entries(fives)).otherwise(finer)
+    divided = index.join(full, ["at", "bytes"], "left_semi").select(*columns, F.explode(finer).alias("entry"))
+    return (index.join(full, ["at", "bytes"], "left_anti").select(*columns, "at", "bytes")
+            .unionByName(divided.select(*columns, "entry.*")))
 
 
 def entry_links(entry: np.ndarray, prints: np.ndarray) -> list[tuple[int, int]]:
