@@ -31,6 +31,7 @@ def is_invalid_number(c: Column) -> Column:
 # Scale at which line amounts are summed exactly: 12 decimal places keep every
 # digit of a 4-decimal usage figure and far more than a cent of any amount.
 EXACT_SUM_TYPE = "decimal(38,12)"
+EXACT_SUM_LIMIT = 1e15  # sizes from which a value is summed as a double instead
 
 
 def rounded_sum(c: str | Column, places: int = 2) -> Column:
@@ -39,9 +40,13 @@ def rounded_sum(c: str | Column, places: int = 2) -> Column:
     Each value enters the sum as a 12-place decimal, so the total does not
     depend on the order in which partitions are added, and an exact half-cent
     total (frequent for 4-decimal usage figures) rounds to even as it should.
+    Values too large for that are summed apart and added.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.bround(F.sum(col.cast(EXACT_SUM_TYPE)), places).cast("double")
+    small = F.abs(col) < EXACT_SUM_LIMIT
+    exact = F.bround(F.sum(F.when(small, col.try_cast(EXACT_SUM_TYPE))), places).cast("double")
+    large = F.sum(F.when(~small, col.cast("double")))
+    return F.when(large.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + large)
 
 
 def python_number(text: str):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,21 @@ def csv_fields(line: Column) -> Column:
     )
 
 
+def trimmed(c: Column) -> Column:
+    """The text without white space of any kind at its ends."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
+def folded(c: Column) -> Column:
+    """Lower case, with the four other letters that match an ASCII letter when case is ignored."""
+    return F.lower(F.translate(c, "\u0130\u0131\u017f\u212a", "iisk"))
+
+
+def without_edge_stars(pattern: str) -> str:
+    """The pattern without wildcards at its ends; an escaped star is not one."""
+    return re.sub(r"(?<![\\*])\*+$", "", pattern.lstrip("*"))
+
+
 def wildcard_regex(pattern: str) -> str:
     """Java regex for one filter pattern, matched case-insensitively.
 
@@ -37,7 +54,7 @@ def wildcard_regex(pattern: str) -> str:
     left in they make every search backtrack over the whole value.
     """
     if "*" in pattern:
-        return "(?iu)" + pattern.strip("*").replace("*", ".*")
+        return "(?iu)" + without_edge_stars(pattern).replace("*", ".*")
     return "(?iu)^(?:" + pattern + ")$"
 
 
@@ -55,16 +72,16 @@ def matches_pattern(c: Column, pattern: str, lowered: Column | None = None) -> C
 
     Plain ASCII patterns take cheaper equivalent forms: ``*text*``, ``text*``
     and ``*text`` (an unanchored search) become a substring test on the
-    lower-cased value and a pattern without ``*`` a lower-cased equality.
+    folded value and a pattern without ``*`` an equality of folded values.
     Anything else runs as a case-insensitive regular expression. ``lowered``
-    may name an already lower-cased copy of the value, shared by many
+    may name an already folded copy of the value, shared by many
     patterns on the same column.
     """
     core = pattern.strip("*")
     if pattern and not core:
         return c.isNotNull()
     if core and "*" not in core and _plain_ascii(core):
-        lowered = F.lower(c) if lowered is None else lowered
+        lowered = folded(c) if lowered is None else lowered
         if "*" in pattern:
             return c.isNotNull() & lowered.contains(core.lower())
         return c.isNotNull() & (lowered == F.lit(core.lower()))

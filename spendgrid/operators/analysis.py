@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.months import month_label
 from ..functions.numbers import rounded_sum
-from ..functions.text import service_category
+from ..functions.text import trimmed, service_category
 
 MONTH = "billing_month"
 
@@ -56,16 +56,16 @@ def cost_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_instances(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_instances(lines: DataFrame, lg_registers: int = 14) -> DataFrame:
     """HyperLogLog estimate of distinct instances per month and service.
 
-    With ``rsd=0.01`` the standard error is 1%, so estimates stay well inside
-    5% of the exact count; small counts are exact.
+    With 2 ** 14 registers the standard error is under 1%, so estimates stay
+    well inside 5% of the exact count; small counts are exact but for rounding.
     """
     return (
         _non_null(lines, MONTH, "service_name")
         .groupBy(MONTH, "service_name")
-        .agg(F.approx_count_distinct("instance_name", rsd).cast("double").alias("unique_instances_approx"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("instance_name", F.lit(lg_registers))).cast("double").alias("unique_instances_approx"))
     )
 
 
@@ -196,7 +196,7 @@ def ranked_instances(lines: DataFrame, n: int = 10) -> DataFrame:
 def top_regions(lines: DataFrame, n: int = 5) -> DataFrame:
     """The n costliest regions; blank names are removed after the cut."""
     top = region_breakdown(lines).orderBy(F.desc("total_cost"), "region").limit(n)
-    return top.where(F.trim("region") != "")
+    return top.where(trimmed(F.col("region")) != "")
 
 
 def region_cost_share(lines: DataFrame, n: int = 8) -> DataFrame:
@@ -311,8 +311,9 @@ def top_service_pivot(lines: DataFrame, n: int = 5) -> DataFrame:
     aggregation keyed by month, then unpivoted to one row per month and
     service with 0 where the service has no line.
     """
-    complete = _non_null(complete_months_only(lines), MONTH)
-    names = top_service_names(complete, n)
+    complete = complete_months_only(lines)
+    names = top_service_names(complete, n)  # lines without a month count here
+    complete = _non_null(complete, MONTH)
     if not names:
         return complete.select(MONTH, "service_name", F.col("cost").alias("total_cost")).limit(0)
     wide = complete.groupBy(MONTH).pivot("service_name", names).agg(_sum("cost"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.months import covered_months, period_span
+from ..functions.text import trimmed
 from ..functions.numbers import PLAIN_DECIMAL
 
 MONTH = "billing_month"
@@ -29,7 +30,7 @@ def budget_entry_validation(entries: DataFrame) -> DataFrame:
     amount and covers no month.
     """
     span = period_span(F.col("period"))
-    value = F.trim(F.col("value"))
+    value = trimmed(F.col("value"))
     kind = (
         F.when(span.isNull(), F.lit("invalid_period"))
         .when(F.lower(value) == "planned", F.lit("unlimited"))
@@ -262,12 +263,13 @@ def group_budget_burn(group_month: DataFrame) -> DataFrame:
     """Year-to-date actual against year-to-date budget per group and budgeted month.
 
     Months with an unlimited budget are left out. Within each group and
-    calendar year the running sums of budget and actual run in month order,
+    calendar year the running sums of budget and actual run in month order over
+    all other months: cost in a month without a budget entry counts as well,
     and ``burn_pct`` is the running actual as a percent of the running budget
     (NULL while that budget is 0). The window is partitioned by group and
     year over the plan-sized group-month table.
     """
-    rows = group_month.where(F.col("has_budget_entry") & ~F.col("is_unlimited"))
+    rows = group_month.where(F.col(MONTH).isNotNull() & ~F.coalesce("is_unlimited", F.lit(False)))
     w = (
         Window.partitionBy("group_name", F.substring(MONTH, 1, 4))
         .orderBy(MONTH)
@@ -276,9 +278,9 @@ def group_budget_burn(group_month: DataFrame) -> DataFrame:
     ytd_budget = F.sum("budget").over(w)
     ytd_actual = F.sum("actual").over(w)
     out = rows.select(
-        "group_name", MONTH, "budget", "actual",
+        "group_name", MONTH, "budget", "actual", "has_budget_entry",
         ytd_budget.alias("ytd_budget"), ytd_actual.alias("ytd_actual"),
     )
-    return out.withColumn(
+    return out.where("has_budget_entry").drop("has_budget_entry").withColumn(
         "burn_pct", F.when(F.col("ytd_budget") != 0, F.col("ytd_actual") / F.col("ytd_budget") * 100)
     ).withColumn("over_budget", F.col("ytd_actual") > F.col("ytd_budget"))

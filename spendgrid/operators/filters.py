@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from ..functions.compiled import compiled
 from ..functions.numbers import float_text, python_number
-from ..functions.text import matches_pattern, tags_where
+from ..functions.text import folded, matches_pattern, tags_where
 from ..schema import LINE_COLUMNS, resolve_column
 
 log = logging.getLogger(__name__)
@@ -105,7 +105,7 @@ def with_lowered(df: DataFrame, columns: list[str]) -> DataFrame:
     Many plain-text patterns test the same column; they all read the copy
     instead of lower-casing the value again.
     """
-    return df.withColumns({LOWER_PREFIX + c: F.lower(F.col(c)) for c in columns})
+    return df.withColumns({LOWER_PREFIX + c: folded(F.col(c)) for c in columns})
 
 
 def filter_predicate(schema: T.StructType, flt: LineFilter) -> Column:

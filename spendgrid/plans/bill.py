@@ -8,6 +8,7 @@ and budget lists.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,14 @@ class Bill:
         """Typed, converted line items of every accepted export."""
         return EX.load_lines(self.files, self.raw_lines)
 
+    def kept_lines(self, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The loaded lines that ``keep`` selects.
+
+        Copies of a line are equal, so the filter comes first and only lines it
+        keeps are shuffled to remove copies.
+        """
+        return EX.unique_lines(keep(EX.load_lines(self.files, self.raw_lines, unique=False)))
+
     @cached_property
     def metadata(self) -> DataFrame:
         """One metadata row per accepted export file."""

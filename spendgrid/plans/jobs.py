@@ -221,37 +221,37 @@ def service_month_over_month(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- filters
 
 def filter_lines_and(spark: SparkSession, base_dir: str) -> DataFrame:
-    return filter_lines(Bill(spark, base_dir).lines, PROD_VIRTUAL_SERVERS).select(*FILTER_COLUMNS)
+    return Bill(spark, base_dir).kept_lines(lambda lines: filter_lines(lines, PROD_VIRTUAL_SERVERS)).select(*FILTER_COLUMNS)
 
 
 def filter_lines_or(spark: SparkSession, base_dir: str) -> DataFrame:
-    return filter_lines(Bill(spark, base_dir).lines, PROD_OR_STORAGE_OCT).select(*FILTER_COLUMNS)
+    return Bill(spark, base_dir).kept_lines(lambda lines: filter_lines(lines, PROD_OR_STORAGE_OCT)).select(*FILTER_COLUMNS)
 
 
 def filter_lines_exclude(spark: SparkSession, base_dir: str) -> DataFrame:
     flt = LineFilter(PROD_OR_STORAGE_OCT.criteria, "or", exclude=True)
-    return filter_lines(Bill(spark, base_dir).lines, flt).select(*FILTER_COLUMNS)
+    return Bill(spark, base_dir).kept_lines(lambda lines: filter_lines(lines, flt)).select(*FILTER_COLUMNS)
 
 
 def filter_pattern_column(spark: SparkSession, base_dir: str) -> DataFrame:
     flt = LineFilter({"service_name": ["Bare Metal*"], "Plan Name": ["*Ghz*"]}, "and")
-    return filter_lines(Bill(spark, base_dir).lines, flt).select(
+    return Bill(spark, base_dir).kept_lines(lambda lines: filter_lines(lines, flt)).select(
         "file_id", "line_no", "service_name", "plan_name", "cost"
     )
 
 
 def filter_numeric_equal(spark: SparkSession, base_dir: str) -> DataFrame:
     flt = LineFilter({"Cost": "0"}, "and")
-    return filter_lines(Bill(spark, base_dir).lines, flt).select("file_id", "line_no", "cost")
+    return Bill(spark, base_dir).kept_lines(lambda lines: filter_lines(lines, flt)).select("file_id", "line_no", "cost")
 
 
 def filter_numeric_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
     flt = LineFilter({"Usage Quantity": "1*.5*"}, "and")
-    return filter_lines(Bill(spark, base_dir).lines, flt).select("file_id", "line_no", "usage_quantity")
+    return Bill(spark, base_dir).kept_lines(lambda lines: filter_lines(lines, flt)).select("file_id", "line_no", "usage_quantity")
 
 
 def month_range_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return filter_month_range(Bill(spark, base_dir).lines, "2024-07", "2025-06").select(
+    return Bill(spark, base_dir).kept_lines(lambda lines: filter_month_range(lines, "2024-07", "2025-06")).select(
         "file_id", "line_no", "billing_month", "cost"
     )
 
@@ -264,7 +264,7 @@ def requested_month_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _prod_kept(spark: SparkSession, base_dir: str) -> DataFrame:
-    return filter_lines(Bill(spark, base_dir).lines, PROD_VIRTUAL_SERVERS)
+    return Bill(spark, base_dir).kept_lines(lambda lines: filter_lines(lines, PROD_VIRTUAL_SERVERS))
 
 
 def filtered_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -431,9 +431,12 @@ def quick_report(bill: Bill, n: int = 5) -> QuickReport:
     return QuickReport(AN.quick_stats(lines), AN.top_services(lines, n), AN.monthly_cost_trend(lines))
 
 
-def quick_analysis_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quick totals; the report also carries the top 5 services and the trend."""
-    return quick_report(Bill(spark, base_dir)).stats
+def quick_analysis_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quick totals; writes the top 5 services and the monthly trend as CSV."""
+    report = quick_report(Bill(spark, base_dir))
+    write_views({"top_services": report.top_services, "monthly_cost_trend": report.trend},
+                out_dir or job_folder(spark, "quick_analysis_report"), skip_empty=False)
+    return report.stats
 
 
 EXPORT_MONTHS = ["2025-01", "2025-02", "2025-03", "2026-01"]
@@ -458,7 +461,7 @@ def filtered_cost_export(spark: SparkSession, base_dir: str, out_dir: str | None
         return lines.limit(0)
     criteria = dict(PROD_VIRTUAL_SERVERS.criteria)
     criteria["billing_month"] = present
-    kept = filter_lines(lines, LineFilter(criteria, "and")).persist()
+    kept = bill.kept_lines(lambda lines: filter_lines(lines, LineFilter(criteria, "and"))).persist()
     out = out_dir or job_folder(spark, "filtered_cost_export")
     write_csv(kept, f"{out}/lines")
     write_csv(AN.filtered_monthly_costs(kept), f"{out}/monthly_costs")
@@ -522,6 +525,10 @@ def dashboard_data(bill: Bill) -> DashboardData:
     )
 
 
-def billing_dashboard_data(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Key insights; the dashboard data also carries the chart series."""
-    return dashboard_data(Bill(spark, base_dir)).insights
+def billing_dashboard_data(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Key insights; writes the series of each chart as CSV."""
+    data = dashboard_data(Bill(spark, base_dir))
+    write_views({"monthly_cost_trend": data.trend, "top_services": data.top_services, "region_cost_share": data.region_share,
+                 "top_service_pivot": data.service_pivot, "planned_vs_unplanned_series": data.planned_series},
+                out_dir or job_folder(spark, "billing_dashboard_data"), skip_empty=False)
+    return data.insights

@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame
 
 log = logging.getLogger(__name__)
 
+# Cells read back as they were: quotes doubled, white space at the edges kept.
+CSV_OPTIONS = {"header": True, "escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> str:
     """Write one view as CSV with a header row; returns the path."""
-    (df.write.mode("errorifexists").option("header", True).option("sep", sep)
-     .option("emptyValue", "").csv(path))
+    df.write.mode("errorifexists").options(**CSV_OPTIONS, sep=sep).csv(path)
     return path
 
 
@@ -45,7 +48,7 @@ def write_sorted_by_month(df: DataFrame, path: str, order: list[Column], month:
     sort because its required ordering (the month) is a prefix of ``order``.
     """
     (df.orderBy(*order).write.mode("errorifexists").partitionBy(month)
-     .option("header", True).option("sep", sep).option("emptyValue", "").csv(path))
+     .options(**CSV_OPTIONS, sep=sep).csv(path))
     return path
 
 

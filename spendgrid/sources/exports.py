@@ -150,7 +150,7 @@ def unique_lines(lines: DataFrame) -> DataFrame:
 
 
 def load_lines(files: DataFrame, lines: DataFrame, convert: bool = True,
-               fallback_rate: float = FALLBACK_RATE, keep_native_cost: bool = False) -> DataFrame:
+               fallback_rate: float = FALLBACK_RATE, keep_native_cost: bool = False, unique: bool = True) -> DataFrame:
     """Typed line items of every accepted export file.
 
     One row per distinct ``(file_id, line_no)`` of a file whose name matches:
@@ -159,7 +159,8 @@ def load_lines(files: DataFrame, lines: DataFrame, convert: bool = True,
     ``cost``, ``original_cost`` and ``volume_cost`` are divided by the file's
     exchange rate and ``currency`` becomes ``USD`` where the file has a
     Currency column. ``keep_native_cost`` adds ``native_cost``, the cost in
-    the file's currency, for auditing the conversion.
+    the file's currency, for auditing the conversion. Without ``unique``,
+    replayed copies stay, for callers that filter before :func:`unique_lines`.
     """
     meta = file_metadata(files.where(name_matches_exports(F.col("file_name"))), fallback_rate)
     meta = meta.select(
@@ -170,7 +171,7 @@ def load_lines(files: DataFrame, lines: DataFrame, convert: bool = True,
         F.col("is_partial").alias("is_partial_month"),
         "has_currency",
     )
-    body = unique_lines(lines).join(meta, "file_id")
+    body = (unique_lines(lines) if unique else lines).join(meta, "file_id")
     cols = compiled(("load_lines", convert, keep_native_cost), lambda: _line_columns(convert, keep_native_cost))
     extra = ["native_cost"] if keep_native_cost else []
     return body.withColumns(cols).select(*LINE_COLUMNS, *extra)

@@ -58,21 +58,15 @@ def commits(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_parquet_or_empty(spark, _path(table_dir, "_batches"), BATCHES_SCHEMA)
 
 
-def committed_attempts(spark: SparkSession, table_dir: str) -> list[str]:
-    """Attempt ids of the committed batches; one small row per batch."""
-    return [r[ATTEMPT] for r in commits(spark, table_dir).select(ATTEMPT).collect()]
-
-
 def _committed_through(spark: SparkSession, table_dir: str) -> int:
     last = commits(spark, table_dir).agg(F.max(BATCH)).first()[0]
     return -1 if last is None else last
 
 
 def _committed_part(spark: SparkSession, table_dir: str, part: str, schema: str) -> DataFrame:
-    attempts = committed_attempts(spark, table_dir)
     table = read_parquet_or_empty(spark, _path(table_dir, part), schema)
-    # A partition filter: folders of attempts without a commit row are not read.
-    return table.where(F.col(ATTEMPT).isin(attempts))
+    # A join on the partition column: folders of attempts without a commit row are pruned.
+    return table.join(commits(spark, table_dir).select(ATTEMPT), ATTEMPT, "left_semi")
 
 
 def read_loaded_lines(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -93,8 +87,7 @@ def _append(df: DataFrame, path: str, partition_by: list[str]) -> None:
 def load_file_batch(files: DataFrame, raw_lines: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
     """Load the given export files as batch ``batch_id`` and commit it.
 
-    ``files`` holds export_files rows chosen for this batch (a bounded
-    number). Files that do not match the export name pattern are ignored,
+    ``files`` holds export_files rows chosen for this batch. Files that do not match the export name pattern are ignored,
     files of committed batches are skipped and files without lines are
     quarantined. When the batch is already committed nothing is written and
     its committed lines are returned. Returns the batch's lines, cached and
@@ -109,13 +102,14 @@ def load_file_batch(files: DataFrame, raw_lines: DataFrame, table_dir: str, batc
     attempt = f"{batch_id:09d}-{uuid.uuid4().hex[:12]}"
     tag = F.lit(attempt).alias(ATTEMPT)
     candidates = files.where(name_matches_exports(F.col("file_name"))).dropDuplicates(["file_id"])
-    # The batch is bounded by the caller's batch size, so its ids are
-    # collected and pushed into the scans as IN filters.
-    offered = [r["file_id"] for r in candidates.select("file_id").collect()]
-    loaded_before = _committed_part(spark, table_dir, "_files", FILES_SCHEMA).where(F.col("file_id").isin(offered))
-    batch_files = candidates.join(loaded_before.select("file_id"), "file_id", "left_anti").persist()
-    ids = [r["file_id"] for r in batch_files.select("file_id").collect()]
-    lines = raw_lines.where(F.col("file_id").isin(ids)) if ids else raw_lines.limit(0)
+    loaded_before = _committed_part(spark, table_dir, "_files", FILES_SCHEMA)
+    new = candidates.join(loaded_before.select("file_id"), "file_id", "left_anti")
+    _append(new.select("file_id", tag), _path(table_dir, "_files"), [ATTEMPT])
+    # Read back by attempt: what follows stays the same once the batch is committed.
+    ids = (read_parquet_or_empty(spark, _path(table_dir, "_files"), FILES_SCHEMA)
+           .where(F.col(ATTEMPT) == attempt).select("file_id"))
+    batch_files = candidates.join(ids, "file_id", "left_semi").persist()
+    lines = raw_lines.join(ids, "file_id", "left_semi").select(raw_lines.columns)
     loaded = load_lines(batch_files, lines).withColumn(ATTEMPT, F.lit(attempt)).persist()
     _append(loaded, _path(table_dir, "lines"), ["billing_month", ATTEMPT])
 
@@ -124,7 +118,6 @@ def load_file_batch(files: DataFrame, raw_lines: DataFrame, table_dir: str, batc
         "file_id", "file_name", F.lit("no_rows").alias("reason"), tag
     )
     _append(rejected, _path(table_dir, "_rejected"), [ATTEMPT])
-    _append(batch_files.select("file_id", tag), _path(table_dir, "_files"), [ATTEMPT])
 
     last = batch_files.agg(
         F.max(F.struct("arrived_at", "file_id")).alias("last"), F.count(F.lit(1)).alias("file_count")
@@ -138,25 +131,21 @@ def load_file_batch(files: DataFrame, raw_lines: DataFrame, table_dir: str, batc
     return loaded
 
 
-def next_batch_files(files: DataFrame, table_dir: str, batch_files: int) -> DataFrame:
-    """The next ``batch_files`` matching files after the last committed one, in arrival order."""
+def next_batch_files(files: DataFrame, table_dir: str, batch_files: int | None = None) -> DataFrame:
+    """Matching files that no committed batch holds, in arrival order; ``batch_files`` of them if given.
+
+    A file counts as new until it is committed, whatever its arrival time says.
+    """
     spark = files.sparkSession
     matching = files.where(name_matches_exports(F.col("file_name")))
-    mark = commits(spark, table_dir).where(F.col("last_arrived_at").isNotNull()).agg(
-        F.max(F.struct("last_arrived_at", "last_file_id")).alias("m")
-    ).first()["m"]
-    if mark is not None:
-        at, fid = mark["last_arrived_at"], mark["last_file_id"]
-        later = (F.col("arrived_at") > F.lit(at)) | (
-            (F.col("arrived_at") == F.lit(at)) & (F.col("file_id") > F.lit(fid))
-        )
-        matching = matching.where(later)
-    return matching.orderBy("arrived_at", "file_id").limit(batch_files)
+    loaded = _committed_part(spark, table_dir, "_files", FILES_SCHEMA).select("file_id")
+    pending = matching.join(loaded, "file_id", "left_anti").orderBy("arrived_at", "file_id")
+    return pending if batch_files is None else pending.limit(batch_files)
 
 
 def ingest_increments(files: DataFrame, raw_lines: DataFrame, table_dir: str,
-                      batch_files: int = 64, max_batches: int | None = None) -> int:
-    """Load not yet committed files in arrival order, one batch per job.
+                      batch_files: int | None = None, max_batches: int | None = None) -> int:
+    """Load not yet committed files in arrival order, all at once or ``batch_files`` per batch.
 
     Stops when every file is committed or after ``max_batches`` batches and
     returns the number of batches run. Calling it again resumes after the

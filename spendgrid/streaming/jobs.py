@@ -10,8 +10,8 @@ from .incremental import ingest_increments, read_loaded_lines
 
 
 def incremental_export_ingest(spark: SparkSession, base_dir: str, table_dir: str | None = None,
-                              batch_files: int = 64) -> DataFrame:
-    """Load every export file in arrival order, batch by batch, and read the table.
+                              batch_files: int | None = None) -> DataFrame:
+    """Load every export file in arrival order and read the table.
 
     With an existing ``table_dir`` the load resumes after its last committed
     batch; a new folder under the shared checkpoint folder is used otherwise.

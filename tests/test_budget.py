@@ -100,12 +100,15 @@ def test_reconciliation_statuses(spark):
 def test_budget_burn_runs_within_the_year(spark):
     rows = [("G", m, b, False, a, 0.0, 0.0, True, True) for m, b, a in
             [("2024-12", 50.0, 60.0), ("2025-01", 100.0, 80.0), ("2025-02", 100.0, 130.0), ("2025-03", 0.0, 10.0)]]
+    rows.append(("G", "2025-04", None, False, 500.0, 0.0, 500.0, False, True))
+    rows.append(("G", "2025-05", 700.0, False, 0.0, 0.0, 0.0, True, True))
     rows.append(("U", "2025-01", None, True, 5.0, 5.0, 0.0, True, True))
     gm = spark.createDataFrame(rows, "group_name string, billing_month string, budget double, is_unlimited boolean, "
                                      "actual double, planned double, not_planned double, has_budget_entry boolean, "
                                      "on_axis boolean")
     got = {r["billing_month"]: r for r in BU.group_budget_burn(gm).collect()}
-    assert sorted(got) == ["2024-12", "2025-01", "2025-02", "2025-03"]
+    assert sorted(got) == ["2024-12", "2025-01", "2025-02", "2025-03", "2025-05"]
+    assert got["2025-05"]["ytd_actual"] == 720.0
     assert got["2024-12"]["over_budget"] and got["2024-12"]["burn_pct"] == pytest.approx(120.0)
     assert got["2025-02"]["ytd_budget"] == 200.0 and got["2025-02"]["ytd_actual"] == 210.0
     assert got["2025-02"]["over_budget"] and not got["2025-01"]["over_budget"]
