@@ -26,7 +26,7 @@ def independent_pieces(text: str) -> list[str]:
 class PieceCache(dict):
     """Encoded pieces by their text; cleared when it holds ``limit`` of them, so memory stays bounded."""
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 600_000, longest: int = 100):
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 1_000_000, longest: int = 100):
         super().__init__()
         self.encode, self.limit, self.longest = encode, limit, longest
 
