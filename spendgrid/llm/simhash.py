@@ -27,7 +27,7 @@ from spendgrid.llm.tables import saved
 MAX_BITS = 3  # the index is complete up to this distance
 MIN_SHARED_BYTES = 8 - MAX_BITS
 CROWDED_ENTRY = 2_000  # fingerprints in an index entry from which it is divided
-HALVES = [range(4), range(4, 8)]
+THREES = [three for half in (range(4), range(4, 8)) for three in combinations(half, 3)]
 
 
 def fingerprint(text: str | None, shingle: int = 3, seed: int = 42) -> int:
@@ -71,6 +71,20 @@ def _position_set(positions: tuple[int, ...]) -> int:
     return sum(1 << p for p in positions)
 
 
+def coarse_entries() -> Column:
+    """The index entries of a ``simhash``: each choice of three bytes of one half."""
+    return _entries(THREES)
+
+
+def finer_entries() -> Column:
+    """The entries that divide the one called ``at``, by each choice of two further bytes."""
+    finer = F.lit(None)
+    for three in THREES:
+        fives = [(*three, *two) for two in combinations(sorted({*range(8)} - {*three}), 2)]
+        finer = F.when(F.col("at") == _position_set(three), _entries(fives)).otherwise(finer)
+    return finer
+
+
 def positional_index(prints: DataFrame, crowded: int = CROWDED_ENTRY) -> DataFrame:
     """Files the rows of ``prints`` (distinct ``simhash``, any further columns) under ``at`` and ``bytes``.
 
@@ -78,14 +92,9 @@ def positional_index(prints: DataFrame, crowded: int = CROWDED_ENTRY) -> DataFra
     be in an entry twice.
     """
     columns = [F.col(c) for c in prints.columns]
-    threes = [c for half in HALVES for c in combinations(half, 3)]
-    index = prints.select(*columns, F.explode(_entries(threes)).alias("entry")).select(*columns, "entry.*")
+    index = prints.select(*columns, F.explode(coarse_entries()).alias("entry")).select(*columns, "entry.*")
     full = index.groupBy("at", "bytes").count().where(F.col("count") > crowded).select("at", "bytes")
-    finer = F.lit(None)
-    for three in threes:
-        fives = [(*three, *two) for two in combinations(sorted({*range(8)} - {*three}), 2)]
-        finer = F.when(F.col("at") == _position_set(three), _entries(fives)).otherwise(finer)
-    divided = index.join(full, ["at", "bytes"], "left_semi").select(*columns, F.explode(finer).alias("entry"))
+    divided = index.join(full, ["at", "bytes"], "left_semi").select(*columns, F.explode(finer_entries()).alias("entry"))
     return (index.join(full, ["at", "bytes"], "left_anti").select(*columns, "at", "bytes")
             .unionByName(divided.select(*columns, "entry.*")))
 
