@@ -28,15 +28,9 @@ def plan(spark, rules, budgets=()):
 
 @pytest.fixture()
 def month_lines(spark):
-    rows = []
-    for month, items in (("2025-01", [("inst1", "ServiceA", 100), ("inst2", "ServiceB", 200),
-                                      ("inst5", "ServiceC", 50), ("inst6", "ServiceD", 75)]),
-                         ("2025-02", [("inst3", "ServiceA", 150), ("inst4", "ServiceB", 250),
-                                      ("inst7", "ServiceC", 60), ("inst8", "ServiceD", 80)])):
-        for inst, svc, cost in items:
-            rows.append(dict(instance_name=inst, service_name=svc, billing_month=month, cost=float(cost),
-                             account_id="123"))
-    return lines_df(spark, rows)
+    costs = [("2025-01", "till", "Queue", 4.0), ("2025-01", "fleet", "Maps", 6.0), ("2025-01", "books", "Archive", 1.5),
+             ("2025-02", "till", "Queue", 8.0), ("2025-02", "fleet", "Maps", 10.0), ("2025-02", "books", "Archive", 2.0)]
+    return lines_df(spark, [dict(billing_month=m, instance_name=i, service_name=s, cost=c) for m, i, s, c in costs])
 
 
 def group_costs(spark, lines, rules, budgets=()):
@@ -47,28 +41,27 @@ def group_costs(spark, lines, rules, budgets=()):
 
 def test_months_per_rule_and_include_minus_exclude(spark, month_lines):
     rules = [
-        rule(1, "AB Jan", 1, services=["ServiceA", "ServiceB"], months=["2025-01"]),
-        rule(2, "CD Feb", 1, services=["ServiceC", "ServiceD"], months=["2025-02"]),
-        rule(3, "All but A Jan", 1, services=["*"]),
-        rule(4, "All but A Jan", 2, exclude=True, services=["ServiceA"], months=["2025-01"]),
+        rule(1, "Shop in January", 1, services=["Queue", "Maps"], months=["2025-01"]),
+        rule(2, "Archive in February", 1, services=["Archive"], months=["2025-02"]),
+        rule(3, "Without January queues", 1, services=["*"]),
+        rule(4, "Without January queues", 2, exclude=True, services=["Queue"], months=["2025-01"]),
     ]
-    got = group_costs(spark, month_lines, rules)
-    assert got[("AB Jan", "2025-01")] == 300
-    assert got[("CD Feb", "2025-02")] == 140
-    assert got[("All but A Jan", "2025-01")] == 325 and got[("All but A Jan", "2025-02")] == 540
+    assert group_costs(spark, month_lines, rules) == {
+        ("Shop in January", "2025-01"): 10, ("Archive in February", "2025-02"): 2,
+        ("Without January queues", "2025-01"): 7.5, ("Without January queues", "2025-02"): 20}
 
 
 def test_groups_without_rules_or_matches_are_empty_and_exclude_only_starts_from_all(spark, month_lines):
     rules = [
         rule(1, "Nothing", 1, instances=["ghost-*"]),
-        rule(2, "Not A", 1, exclude=True, services=["ServiceA"]),
+        rule(2, "No queues", 1, exclude=True, services=["Queue"]),
     ]
     budgets = [(9, "Budget only", 1, "Jan-25", "10")]
     r, b, p = plan(spark, rules, budgets)
-    assert [g.name for g in p] == ["Budget only", "Not A", "Nothing"]
+    assert [g.name for g in p] == ["Budget only", "No queues", "Nothing"]
     got = group_costs(spark, month_lines, rules, budgets)
     assert not any(k[0] in ("Nothing", "Budget only") for k in got)
-    assert got[("Not A", "2025-01")] == 325 and got[("Not A", "2025-02")] == 390
+    assert got[("No queues", "2025-01")] == 7.5 and got[("No queues", "2025-02")] == 12
 
 
 def test_overlaps_count_in_each_group_and_coverage_counts_lines_once(spark):

@@ -7,25 +7,26 @@ import pytest
 from spendgrid.sources import exports as EX
 from spendgrid.sources.export_csv import read_export_folder
 
-# Made-up account names and ids for the test.
-JAN = '''Account Name,Account Owner ID,Billing Month,Currency,Currency Rate,Created Time
-"Test Account, Inc",test-id-123,2025-01,BRL,5.50,2025-02-03T10:00:00Z
+# Invented exports of a bakery chain.
+MARCH = '''Billing Month,Account Name,Created Time,Currency,Currency Rate
+2024-03,"Bakery, North",2024-04-02T06:15:00Z,PLN,4
 
-Instance Name,Service Name,Usage Quantity,Original Cost,Volume Cost,Cost,Currency Rate,Region,Plan Name,Billing Month,Currency
-test-instance-01,Compute Service,100,110.0,0.0,110.0,5.50,us-east-1,Standard,2025-01,BRL
-test-instance-02,Storage Service,200,55.0,0.0,55.0,5.50,us-east-1,"Premium, ""fast""",2025-01,BRL
+Service Name,Plan Name,Instance Name,Cost,Region,Currency
+Oven Telemetry,"Hourly, ""hot"" ovens",rye-sensor,36,pl-waw,PLN
+Message Queue,Free,orders,2,pl-waw,PLN
+Message Queue,Free,returns,-0.5,,PLN
 '''
-FEB = '''Account Name,Billing Month,Created Time
-Test Account,2025-02,2025-02-20T10:00:00Z
+APRIL = '''Created Time,Billing Month
+2024-04-11T19:40:00Z,2024-04
 
-Cost,Service Name,Instance Name,Region
-22.2,Compute Service,test-instance-01,
-N/A,Compute Service,test-instance-03,eu-de
+Cost,Instance Name
+7.77,orders
+pending,van-tracker
 '''
-EMPTY = '''Account Name,Billing Month
-Test Account,2025-03
+NO_LINES = '''Account Name,Billing Month
+"Bakery, North",2024-05
 
-Instance Name,Cost
+Cost,Instance Name
 '''
 
 
@@ -33,8 +34,8 @@ Instance Name,Cost
 def folder(scratch):
     path = os.path.join(scratch, "exports")
     os.makedirs(path)
-    for name, text in [("acct-instances-2025-01.csv", JAN), ("acct-instances-2025-02.csv", FEB),
-                       ("acct-instances-2025-03.csv", EMPTY), ("acct-summary-2025-01.csv", JAN)]:
+    for name, text in [("bakery-instances-2024-03.csv", MARCH), ("bakery-instances-2024-04.csv", APRIL),
+                       ("bakery-instances-2024-05.csv", NO_LINES), ("bakery-summary-2024-03.csv", MARCH)]:
         with open(os.path.join(path, name), "w", encoding="utf-8") as fh:
             fh.write(text)
     return path
@@ -43,21 +44,21 @@ def folder(scratch):
 def test_folder_reads_into_export_tables(spark, folder):
     files, lines = read_export_folder(spark, folder)
     names = sorted(r["file_name"] for r in files.collect())
-    assert names == ["acct-instances-2025-01.csv", "acct-instances-2025-02.csv",
-                     "acct-instances-2025-03.csv", "acct-summary-2025-01.csv"]
-    meta = {r["file_name"]: r for r in EX.export_metadata(files, lines).collect()}
-    assert sorted(meta) == ["acct-instances-2025-01.csv", "acct-instances-2025-02.csv"]
-    jan = meta["acct-instances-2025-01.csv"]
-    assert jan["account_name"] == "Test Account, Inc" and jan["exchange_rate_used"] == 5.5
-    assert meta["acct-instances-2025-02.csv"]["is_partial"]
-    assert [r["file_name"] for r in EX.rejected_exports(files, lines).collect()] == ["acct-instances-2025-03.csv"]
-
-    loaded = {(r["instance_name"], r["billing_month"]): r for r in EX.load_lines(files, lines).collect()}
-    assert len(loaded) == 4
-    first = loaded[("test-instance-01", "2025-01")]
-    assert first["cost"] == pytest.approx(20.0) and first["line_no"] == 1 and first["currency"] == "USD"
-    assert loaded[("test-instance-02", "2025-01")]["plan_name"] == 'Premium, "fast"'
-    feb = loaded[("test-instance-01", "2025-02")]
-    assert feb["cost"] == pytest.approx(22.2 / 5.55) and feb["region"] is None and feb["plan_name"] is None
-    assert feb["currency"] is None and feb["usage"] == 0.0
-    assert loaded[("test-instance-03", "2025-02")]["cost"] == 0.0
+    assert names == ["bakery-instances-2024-03.csv", "bakery-instances-2024-04.csv",
+                     "bakery-instances-2024-05.csv", "bakery-summary-2024-03.csv"]
+    meta = {r["billing_month"]: r for r in EX.export_metadata(files, lines).collect()}
+    assert sorted(meta) == ["2024-03", "2024-04"]
+    assert meta["2024-03"]["account_name"] == "Bakery, North" and meta["2024-03"]["exchange_rate_used"] == 4
+    assert meta["2024-04"]["is_partial"] and not meta["2024-03"]["is_partial"]
+    assert [r["file_name"] for r in EX.rejected_exports(files, lines).collect()] == ["bakery-instances-2024-05.csv"]
+
+    loaded = {(r["billing_month"], r["line_no"]): r for r in EX.load_lines(files, lines).collect()}
+    assert sorted(loaded) == [("2024-03", 1), ("2024-03", 2), ("2024-03", 3), ("2024-04", 1), ("2024-04", 2)]
+    sensor = loaded["2024-03", 1]
+    assert sensor["instance_name"] == "rye-sensor" and sensor["plan_name"] == 'Hourly, "hot" ovens'
+    assert sensor["cost"] == 9 and sensor["currency"] == "USD"
+    assert loaded["2024-03", 3]["cost"] == -0.125 and loaded["2024-03", 3]["region"] is None
+    orders = loaded["2024-04", 1]
+    assert orders["cost"] == pytest.approx(1.4) and orders["service_name"] is None
+    assert orders["currency"] is None and orders["usage"] == 0
+    assert loaded["2024-04", 2]["cost"] == 0

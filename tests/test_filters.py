@@ -11,10 +11,11 @@ from spendgrid.operators.filters import LineFilter, filter_lines, filter_month_r
 @pytest.fixture()
 def logic_lines(spark):
     rows = [
-        dict(instance_name="foo-app-01", service_name="Compute Engine", billing_month="2025-09", cost=10.0),
-        dict(instance_name="foo-app-02", service_name="Compute Engine", billing_month="2025-10", cost=15.0),
-        dict(instance_name="bar-storage-01", service_name="StorageLayer Premium", billing_month="2025-10", cost=25.0),
-        dict(instance_name="foo-storage-99", service_name="Ultra StorageLayer", billing_month="2025-10", cost=30.0),
+        dict(instance_name="till-harbour", service_name="Message Queue", billing_month="2024-02"),
+        dict(instance_name="till-market", service_name="Object Archive", billing_month="2024-12"),
+        dict(instance_name="oven-market", service_name="Message Queue", billing_month="2024-12"),
+        dict(instance_name="oven-harbour", service_name="Object Archive", billing_month="2024-12"),
+        dict(instance_name="van-7", service_name="Maps", billing_month="2024-12"),
     ]
     return lines_df(spark, rows)
 
@@ -24,31 +25,30 @@ def kept(df, criteria, logic="and", exclude=False):
 
 
 def test_or_with_months_keeps_month_as_and(logic_lines):
-    crit = {"Instance Name": ["*foo*"], "Service Name": ["*Storage*"], "Billing Month": ["2025-10"]}
-    assert kept(logic_lines, crit, "or") == [2, 3, 4]
-    assert kept(logic_lines, {"instance_name": ["*foo*"], "billing_month": ["2025-10"]}, "and") == [2, 4]
-    crit = {"instance_name": ["*bar*"], "service_name": ["*StorageLayer*"], "billing_month": ["2025-10"]}
-    assert kept(logic_lines, crit, "OR") == [3, 4]
+    crit = {"Instance Name": ["*till*"], "Service Name": ["*Archive*"], "Billing Month": ["2024-12"]}
+    assert kept(logic_lines, crit, "or") == [2, 4]
+    assert kept(logic_lines, {"instance_name": ["*oven*"], "billing_month": ["2024-12"]}, "and") == [3, 4]
+    crit = {"instance_name": ["*van*"], "service_name": ["*queue*"], "billing_month": ["2024-12"]}
+    assert kept(logic_lines, crit, "OR") == [3, 5]
 
 
 def test_or_months_are_literal_and_months_alone_select_them(logic_lines):
-    assert kept(logic_lines, {"billing_month": ["2025-1*"]}, "or") == []
-    assert kept(logic_lines, {"billing_month": ["2025-10"]}, "or") == [2, 3, 4]
-    assert kept(logic_lines, {"billing_month": ["2025-1*"]}, "and") == [2, 3, 4]
+    assert kept(logic_lines, {"billing_month": ["2024-1*"]}, "or") == []
+    assert kept(logic_lines, {"billing_month": ["2024-02"]}, "or") == [1]
+    assert kept(logic_lines, {"billing_month": ["2024-1*"]}, "and") == [2, 3, 4, 5]
 
 
 def test_each_line_once_under_or(logic_lines):
-    df = filter_lines(logic_lines, {"instance_name": ["*storage*"], "service_name": ["*Storage*"]}, "or")
-    assert df.count() == 2
+    assert kept(logic_lines, {"instance_name": ["*market*"], "service_name": ["*Queue*"]}, "or") == [1, 2, 3]
 
 
 def test_empty_criteria_and_unknown_columns(logic_lines):
-    assert kept(logic_lines, {}, "and") == [1, 2, 3, 4]
-    assert kept(logic_lines, {}, "or") == [1, 2, 3, 4]
-    assert kept(logic_lines, {"Tags": ["x"]}, "and") == [1, 2, 3, 4]
+    assert kept(logic_lines, {}, "and") == [1, 2, 3, 4, 5]
+    assert kept(logic_lines, {}, "or") == [1, 2, 3, 4, 5]
+    assert kept(logic_lines, {"Tags": ["x"]}, "and") == [1, 2, 3, 4, 5]
     assert kept(logic_lines, {"Tags": ["x"]}, "or") == []
-    assert kept(logic_lines, {"Tags": ["x"], "instance_name": ["*bar*"]}, "or") == [3]
-    assert kept(logic_lines, {"Tags": ["x"], "billing_month": ["2025-10"]}, "or") == []
+    assert kept(logic_lines, {"Tags": ["x"], "instance_name": ["*van*"]}, "or") == [5]
+    assert kept(logic_lines, {"Tags": ["x"], "billing_month": ["2024-12"]}, "or") == []
 
 
 def test_wildcards_are_unanchored_regex_and_exact_is_whole_value(spark):
@@ -66,21 +66,18 @@ def test_wildcards_are_unanchored_regex_and_exact_is_whole_value(spark):
 
 def test_exclude_keeps_nulls_and_partitions_the_input(spark):
     df = lines_df(spark, [
-        dict(instance_name="instance1", service_name="ServiceA", cost=100.0),
-        dict(instance_name="instance2", service_name="ServiceB", cost=200.0),
-        dict(instance_name="instance3", service_name="ServiceA", cost=150.0),
-        dict(instance_name="instance4", service_name="ServiceB", cost=250.0),
-        dict(instance_name=None, service_name="ServiceC", cost=5.0),
+        dict(instance_name="fleet-map", service_name="Maps", cost=12.5),
+        dict(instance_name="orders", service_name="Queue", cost=3.0),
+        dict(instance_name=None, service_name="Queue", cost=0.5),
+        dict(instance_name="orders-eu", service_name=None, cost=9.0),
     ])
-    inc = filter_lines(df, {"service_name": ["ServiceA"]})
-    exc = filter_lines(df, {"service_name": ["ServiceA"]}, exclude=True)
-    assert inc.agg(F.sum("cost")).first()[0] == 250.0
-    assert exc.agg(F.sum("cost")).first()[0] == 455.0
-    assert kept(df, {"instance_name": ["instance*"]}, exclude=True) == [5]
-    assert inc.count() + exc.count() == df.count()
-    both = {"instance_name": ["*3*"], "service_name": ["ServiceA"], "billing_month": ["2025-01"]}
-    assert kept(df, both, "or") == [1, 3]
-    assert kept(df, both, "or", exclude=True) == [2, 4, 5]
+    queue = {"service_name": ["Queue"]}
+    assert filter_lines(df, queue).agg(F.sum("cost")).first()[0] == 3.5
+    assert filter_lines(df, queue, exclude=True).agg(F.sum("cost")).first()[0] == 21.5
+    assert kept(df, {"instance_name": ["orders*"]}, exclude=True) == [1, 3]
+    either = {"instance_name": ["*-eu"], "service_name": ["Queue"], "billing_month": ["2025-01"]}
+    assert kept(df, either, "or") == [2, 3, 4]
+    assert kept(df, either, "or", exclude=True) == [1]
 
 
 def test_numeric_equality_and_patterns(spark):
