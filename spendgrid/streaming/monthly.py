@@ -8,9 +8,13 @@ contributions, writing a new version of those months' rows to the monthly
 table: an upsert by ``billing_month`` where readers take each month's latest
 version. A late file for an old month simply touches that month again.
 
-All writes append under a fresh try id and become visible through a commit
-row written last, so a micro-batch that Structured Streaming redoes after a
-restart neither double counts nor needs to remove anything. Months are
+What is new is decided by file id and by the commits of the state folder, never
+by the number of a micro-batch: a stream restarted with a new checkpoint counts
+its batches from zero again, offers old files once more and still loses none.
+All writes append under a fresh try id and become visible through commit rows
+written last, so a micro-batch that Structured Streaming redoes after a restart
+neither double counts nor needs to remove anything. One stream at a time may
+write to a state folder. Months are
 recomputed from the contributions, which are far smaller than the lines, so
 a late file costs work in proportion to its month's distinct services and
 instances, not to the month's lines.
@@ -25,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.numbers import EXACT_SUM_TYPE, rounded_sum
-from .incremental import BATCH, load_file_batch, read_parquet_or_empty
+from ..schema import LINE_SCHEMA_DDL
+from .incremental import ATTEMPT, BATCH, commits, ingest_increments, read_parquet_or_empty
 
 TRY = "month_try"
 MONTHLY_SCHEMA = (
@@ -36,7 +41,7 @@ CONTRIB_SCHEMA = (
     "service_name string, instance_name string, cost decimal(38,12), original_cost decimal(38,12), "
     "is_partial boolean, billing_month string, month_try string"
 )
-COMMIT_SCHEMA = "month_try string, load_batch bigint"
+COMMIT_SCHEMA = "load_attempt string, load_batch bigint, month_try string"
 
 
 def _paths(state_dir: str) -> dict[str, str]:
@@ -45,23 +50,29 @@ def _paths(state_dir: str) -> dict[str, str]:
             "commits": f"{base}/_month_commits"}
 
 
-def _committed_tries(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    return read_parquet_or_empty(spark, paths["commits"], COMMIT_SCHEMA)
+def _committed_part(spark: SparkSession, paths: dict[str, str], part: str, schema: str) -> DataFrame:
+    tries = read_parquet_or_empty(spark, paths["commits"], COMMIT_SCHEMA).select(TRY).distinct()
+    return read_parquet_or_empty(spark, paths[part], schema).join(tries, TRY, "left_semi")
 
 
-def upsert_batch(files: DataFrame, batch_id: int, raw_lines: DataFrame, state_dir: str) -> None:
-    """Apply one micro-batch of arrived files to the monthly table."""
+def upsert_batch(files: DataFrame, raw_lines: DataFrame, state_dir: str) -> None:
+    """Load the arrived ``files`` that are new and bring the months they touch up to date.
+
+    Loads that a stopped run committed without updating their months are made good too.
+    """
     paths = _paths(state_dir)
     spark = files.sparkSession
-    commits = _committed_tries(spark, paths)
-    if commits.where(F.col(BATCH) == batch_id).limit(1).count():
+    ingest_increments(files, raw_lines, paths["table"])
+    applied = read_parquet_or_empty(spark, paths["commits"], COMMIT_SCHEMA).select(ATTEMPT)
+    waiting = commits(spark, paths["table"]).select(ATTEMPT, BATCH).join(applied, ATTEMPT, "left_anti")
+    version = waiting.agg(F.max(BATCH)).first()[0]
+    if version is None:
         return
-    tries = [r[TRY] for r in commits.select(TRY).collect()]
-    this_try = f"{batch_id:09d}-{uuid.uuid4().hex[:12]}"
+    this_try = f"{version:09d}-{uuid.uuid4().hex[:12]}"
 
-    loaded = load_file_batch(files, raw_lines, paths["table"], batch_id)
+    loaded = read_parquet_or_empty(spark, f"{paths['table']}/lines", f"{LINE_SCHEMA_DDL}, {ATTEMPT} string")
     contrib = (
-        loaded.where(F.col("billing_month").isNotNull())
+        loaded.where(F.col("billing_month").isNotNull()).join(waiting, ATTEMPT, "left_semi")
         .groupBy("billing_month", "service_name", "instance_name")
         .agg(
             F.sum(F.col("cost").cast(EXACT_SUM_TYPE)).alias("cost"),
@@ -71,27 +82,23 @@ def upsert_batch(files: DataFrame, batch_id: int, raw_lines: DataFrame, state_di
         .withColumn(TRY, F.lit(this_try))
     )
     contrib.write.mode("append").partitionBy("billing_month", TRY).parquet(paths["contrib"])
-    touched = [r["billing_month"] for r in
-               read_parquet_or_empty(spark, paths["contrib"], CONTRIB_SCHEMA)
-               .where(F.col(TRY) == this_try).select("billing_month").distinct().collect()]
-    loaded.unpersist()
-    if touched:
-        months = (
-            read_parquet_or_empty(spark, paths["contrib"], CONTRIB_SCHEMA)
-            .where(F.col(TRY).isin(tries + [this_try]) & F.col("billing_month").isin(touched))
-            .groupBy("billing_month")
-            .agg(
-                rounded_sum("cost").alias("total_cost"),
-                rounded_sum("original_cost").alias("original_cost"),
-                F.countDistinct("service_name").alias("unique_services"),
-                F.countDistinct("instance_name").alias("unique_instances"),
-                F.bool_or("is_partial").alias("is_partial"),
-            )
-            .withColumns({BATCH: F.lit(batch_id).cast("bigint"), TRY: F.lit(this_try)})
+    new = read_parquet_or_empty(spark, paths["contrib"], CONTRIB_SCHEMA).where(F.col(TRY) == this_try)
+    months = (
+        _committed_part(spark, paths, "contrib", CONTRIB_SCHEMA).unionByName(new)
+        # A join on the partition column: folders of other months are pruned.
+        .join(new.select("billing_month").distinct(), "billing_month", "left_semi")
+        .groupBy("billing_month")
+        .agg(
+            rounded_sum("cost").alias("total_cost"),
+            rounded_sum("original_cost").alias("original_cost"),
+            F.countDistinct("service_name").alias("unique_services"),
+            F.countDistinct("instance_name").alias("unique_instances"),
+            F.bool_or("is_partial").alias("is_partial"),
         )
-        months.write.mode("append").partitionBy("billing_month", TRY).parquet(paths["monthly"])
-    commit = spark.createDataFrame([(this_try, batch_id)], COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("append").partitionBy(BATCH).parquet(paths["commits"])
+        .withColumns({BATCH: F.lit(version).cast("bigint"), TRY: F.lit(this_try)})
+    )
+    months.write.mode("append").partitionBy("billing_month", TRY).parquet(paths["monthly"])
+    waiting.withColumn(TRY, F.lit(this_try)).coalesce(1).write.mode("append").parquet(paths["commits"])
 
 
 def start_monthly_totals_stream(file_stream: DataFrame, raw_lines: DataFrame, state_dir: str,
@@ -103,7 +110,7 @@ def start_monthly_totals_stream(file_stream: DataFrame, raw_lines: DataFrame, st
     """
     writer = (
         file_stream.writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, raw_lines, state_dir))
+        .foreachBatch(lambda df, _: upsert_batch(df, raw_lines, state_dir))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -113,8 +120,7 @@ def start_monthly_totals_stream(file_stream: DataFrame, raw_lines: DataFrame, st
 def read_monthly_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     """The monthly table: the latest committed version of every loaded month."""
     paths = _paths(state_dir)
-    tries = [r[TRY] for r in _committed_tries(spark, paths).select(TRY).collect()]
-    versions = read_parquet_or_empty(spark, paths["monthly"], MONTHLY_SCHEMA).where(F.col(TRY).isin(tries))
+    versions = _committed_part(spark, paths, "monthly", MONTHLY_SCHEMA)
     # One row per month and version: the window sees one month's versions only.
     latest = Window.partitionBy("billing_month").orderBy(F.desc(BATCH))
     return (

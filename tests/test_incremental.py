@@ -80,7 +80,7 @@ def test_stream_upserts_months_and_survives_restart(spark, exports, scratch):
         path = os.path.join(landing, f"arrival-{n:03d}")
         spark.createDataFrame(rows, FILES_SCHEMA).coalesce(1).write.parquet(path)
 
-    def run():
+    def run(checkpoint=checkpoint):
         stream = spark.readStream.schema(files.schema).option("maxFilesPerTrigger", 1) \
             .option("recursiveFileLookup", "true").parquet(landing)
         start_monthly_totals_stream(stream, lines, state, checkpoint).awaitTermination()
@@ -94,3 +94,10 @@ def test_stream_upserts_months_and_survives_restart(spark, exports, scratch):
     run()
     expected = rows_of(monthly_totals(load_lines(files, lines)))
     assert rows_of(read_monthly_totals(spark, state).drop("is_partial")) == expected
+    # A new checkpoint counts batches from zero again and offers all files once more.
+    late = (40, "acct1-instances-2025-02.csv", T0, KEYS, "2025-02,2025-06-01T00:00:00Z,2", HEADER)
+    lines = lines.unionByName(spark.createDataFrame([raw_line(40, 1, instance_name="late", cost="8")], RAW_LINE_SCHEMA))
+    land([late], 3)
+    run(os.path.join(scratch, "new-checkpoint"))
+    expected = rows_of(monthly_totals(load_lines(files.unionByName(spark.createDataFrame([late], FILES_SCHEMA)), lines)))
+    assert rows_of(read_monthly_totals(spark, state).drop("is_partial")) == expected
