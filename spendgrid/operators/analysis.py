@@ -419,3 +419,65 @@ def service_month_over_month(lines: DataFrame) -> DataFrame:
         "change_pct",
         F.when(F.col("previous_cost") != 0, change / F.col("previous_cost") * 100),
     )
+
+
+def cost_change_drivers(lines: DataFrame) -> DataFrame:
+    """What moved each service's cost since the billed month before: new, vanished and changed resources.
+
+    A resource is an instance of a service. Lines are first reduced to one row
+    per resource and month; each of these rows then counts for its own month
+    and, as the earlier cost, for the next one, so no month is joined with another.
+    """
+    costs = (
+        complete_months_only(lines).where(F.col(MONTH).isNotNull())
+        .groupBy(MONTH, "service_name", "instance_name").agg(F.sum("cost").alias("cost"))
+    )
+    # One row per billed month: the only rows that a single task sees together.
+    order = Window.orderBy(MONTH)
+    months = costs.select(MONTH).distinct().select(
+        MONTH, F.lag(MONTH).over(order).isNotNull().alias("_compared"), F.lead(MONTH).over(order).alias("_next"))
+    none = F.lit(None).cast("double")
+    counted = F.array(
+        F.struct(F.when(F.col("_compared"), F.col(MONTH)).alias("month"), F.col("cost").alias("now"), none.alias("before")),
+        F.struct(F.col("_next").alias("month"), none.alias("now"), F.col("cost").alias("before")),
+    )
+    resources = (
+        costs.join(months, MONTH).select("service_name", "instance_name", F.explode(counted).alias("c"))
+        .where("c.month IS NOT NULL").groupBy(F.col("c.month").alias(MONTH), "service_name", "instance_name")
+        .agg(F.sum("c.now").alias("now"), F.sum("c.before").alias("before"))
+    )
+    new, gone = F.col("before").isNull(), F.col("now").isNull()
+    change = F.col("now") - F.col("before")
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0.0))
+
+    return resources.groupBy(MONTH, "service_name").agg(
+        total(F.col("before")).alias("previous_cost"),
+        total(F.when(new, F.col("now"))).alias("new_cost"),
+        total(F.when(gone, F.col("before"))).alias("gone_cost"),
+        total(F.when(change > 0, change)).alias("increase"),
+        total(F.when(change < 0, -change)).alias("decrease"),
+        total(F.col("now")).alias("total_cost"),
+        F.count_if(new).alias("new_resources"),
+        F.count_if(gone).alias("gone_resources"),
+    )
+
+
+def native_currency_statement(native_lines: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Charges per account, month and invoice currency, to compare with the provider's invoices.
+
+    ``native_lines`` are lines loaded without conversion. The currency is that of
+    the export's metadata, else the line's own; null keys keep their lines.
+    """
+    accounts = metadata.select("file_id", "account_owner_id", F.col("currency").alias("_invoiced"))
+    return (
+        native_lines.join(accounts, "file_id")
+        .groupBy("account_owner_id", MONTH, F.coalesce("_invoiced", "currency").alias("currency"))
+        .agg(
+            F.sum("cost").alias("billed_cost"),
+            F.sum("original_cost").alias("list_cost"),
+            F.count(F.lit(1)).alias("line_count"),
+            F.bool_or("is_partial_month").alias("is_partial"),
+        )
+    )

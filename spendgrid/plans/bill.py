@@ -17,16 +17,36 @@ from pyspark.sql import functions as F
 from ..operators import allocation as AL
 from ..operators import budget as BU
 from ..operators.filters import LineFilter, filter_from_row
+from ..schema import FALLBACK_RATE, LINE_COLUMNS, LINE_SCHEMA_DDL
 from ..sources import exports as EX
 from ..sources.tables import read_table
 
 
 class Bill:
-    """The billing tables under ``base_dir`` and what the jobs derive from them."""
+    """The billing tables under ``base_dir`` and what the jobs derive from them.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    Without ``convert``, amounts stay in each file's currency. ``fallback_rate``
+    converts files that state no valid rate.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, convert: bool = True, fallback_rate: float = FALLBACK_RATE):
         self.spark = spark
         self.base_dir = base_dir
+        self.convert = convert
+        self.fallback_rate = fallback_rate
+        self._ingested: DataFrame | None = None
+
+    @classmethod
+    def of_ingest(cls, spark: SparkSession, ingest_dir: str, plan_dir: str | None = None) -> Bill:
+        """Opens the tables that an ingest wrote, so that nothing is loaded again and month filters prune folders.
+
+        ``plan_dir`` holds the plan tables and saved filters, where they are needed.
+        """
+        bill = cls(spark, plan_dir or ingest_dir)
+        folder = ingest_dir.rstrip("/")
+        bill._ingested = spark.read.schema(LINE_SCHEMA_DDL).parquet(f"{folder}/lines").select(*LINE_COLUMNS)
+        bill.metadata = spark.read.parquet(f"{folder}/export_metadata")
+        return bill
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
@@ -42,7 +62,9 @@ class Bill:
     @cached_property
     def lines(self) -> DataFrame:
         """Typed, converted line items of every accepted export."""
-        return EX.load_lines(self.files, self.raw_lines)
+        if self._ingested is not None:
+            return self._ingested
+        return EX.load_lines(self.files, self.raw_lines, self.convert, self.fallback_rate)
 
     def kept_lines(self, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The loaded lines that ``keep`` selects.
@@ -50,12 +72,14 @@ class Bill:
         Copies of a line are equal, so the filter comes first and only lines it
         keeps are shuffled to remove copies.
         """
-        return EX.unique_lines(keep(EX.load_lines(self.files, self.raw_lines, unique=False)))
+        if self._ingested is not None:
+            return keep(self._ingested)
+        return EX.unique_lines(keep(EX.load_lines(self.files, self.raw_lines, self.convert, self.fallback_rate, unique=False)))
 
     @cached_property
     def metadata(self) -> DataFrame:
         """One metadata row per accepted export file."""
-        return EX.export_metadata(self.files, self.raw_lines)
+        return EX.export_metadata(self.files, self.raw_lines, self.fallback_rate)
 
     @cached_property
     def rules(self) -> DataFrame:

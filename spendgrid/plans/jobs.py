@@ -20,10 +20,11 @@ from ..operators import analysis as AN
 from ..operators import budget as BU
 from ..operators import saved as SV
 from ..operators.filters import LineFilter, filter_lines, filter_month_range, requested_month_check
-from ..schema import LINE_COLUMNS, LINE_SCHEMA_DDL
+from ..schema import FALLBACK_RATE, LINE_COLUMNS, LINE_SCHEMA_DDL
 from ..session import job_folder
 from ..sinks import write_csv, write_sorted_by_month, write_table, write_views
 from ..sources import exports as EX
+from ..sources.export_csv import read_export_folder
 from .bill import Bill
 
 log = logging.getLogger(__name__)
@@ -110,7 +111,7 @@ def ingest(bill: Bill, out_dir: str) -> IngestResult:
     lines = spark.read.schema(LINE_SCHEMA_DDL).parquet(f"{folder}/lines").select(*LINE_COLUMNS)
     with_lines = EX.files_with_lines(lines).persist()
     matching = bill.files.where(EX.name_matches_exports(F.col("file_name")))
-    metadata = EX.file_metadata(matching).join(with_lines, "file_id", "left_semi")
+    metadata = EX.file_metadata(matching, bill.fallback_rate).join(with_lines, "file_id", "left_semi")
     write_table(metadata.drop("metadata"), f"{folder}/export_metadata")
     rejected = EX.discover_exports(bill.files).join(with_lines, "file_id", "left_anti").withColumn(
         "reason", F.lit("no_rows"))
@@ -128,8 +129,29 @@ def ingest_billing_exports(spark: SparkSession, base_dir: str, out_dir: str | No
     return ingest(Bill(spark, base_dir), out).lines
 
 
+def ingest_csv_folder(spark: SparkSession, csv_dir: str, out_dir: str, convert: bool = True,
+                      fallback_rate: float = FALLBACK_RATE) -> DataFrame:
+    """Loaded lines of a folder of delivered CSV exports, after writing the ingest tables to ``out_dir``.
+
+    ``Bill.of_ingest(spark, out_dir)`` analyses them later without loading again.
+    """
+    files, lines = read_export_folder(spark, csv_dir)
+    bill = Bill(spark, csv_dir, convert, fallback_rate)
+    bill.files, bill.raw_lines = files, lines
+    return ingest(bill, out_dir).lines
+
+
 # ---------------------------------------------------------------- analysis
 
+def cost_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AN.cost_change_drivers(Bill(spark, base_dir).lines)
+
+
+def native_currency_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+    bill = Bill(spark, base_dir, convert=False)
+    return AN.native_currency_statement(bill.lines, EX.file_metadata(bill.files))
+
+
 def monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return AN.monthly_totals(Bill(spark, base_dir).lines)
 

@@ -4,6 +4,9 @@ import os
 
 import pytest
 
+from spendgrid.operators.analysis import monthly_totals
+from spendgrid.plans import jobs
+from spendgrid.plans.bill import Bill
 from spendgrid.sources import exports as EX
 from spendgrid.sources.export_csv import read_export_folder
 
@@ -62,3 +65,20 @@ def test_folder_reads_into_export_tables(spark, folder):
     assert orders["cost"] == pytest.approx(1.4) and orders["service_name"] is None
     assert orders["currency"] is None and orders["usage"] == 0
     assert loaded["2024-04", 2]["cost"] == 0
+
+
+def test_folder_is_loaded_once_and_analysed_later(spark, folder, scratch):
+    def totals(name, **options):
+        out = os.path.join(scratch, name)
+        jobs.ingest_csv_folder(spark, folder, out, **options)
+        bill = Bill.of_ingest(spark, out)
+        march = bill.kept_lines(lambda rows: rows.where("billing_month = '2024-03'"))
+        plan = march._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(billing_month" in plan
+        assert bill.metadata.count() == 2 and march.count() == 3
+        return {r["billing_month"]: r["total_cost"] for r in monthly_totals(bill.lines).collect()}
+
+    converted, native = totals("converted"), totals("native", convert=False)
+    assert converted["2024-04"] == 1.4 and native["2024-04"] == 7.77
+    assert native["2024-03"] == pytest.approx(4 * converted["2024-03"], abs=0.03)
+    assert totals("other-rate", fallback_rate=2.0)["2024-04"] == pytest.approx(3.88, abs=0.011)
