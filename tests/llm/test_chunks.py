@@ -28,7 +28,17 @@ def test_finds_repeated_passages_and_no_others(spark):
     for r in found:
         repeated = texts[r.doc_id].encode()[r.start : r.start + r.length]
         assert repeated in texts[r.first_doc_id].encode() and r.first_doc_id < r.doc_id < 180
-    assert len({r.doc_id for r in found}) >= 0.97 * 120
+    assert len({r.doc_id for r in found}) == 120
+
+
+def test_finds_short_passages_whole(spark):
+    rng = random.Random(5)
+    passages = ["".join(rng.choice("abcdefghilmnorstu ") for _ in range(rng.randint(100, 320))) for _ in range(400)]
+    # The digits on either side differ, so that each passage ends where it was put.
+    rows = [(i, f"{words(rng, 30)}{i // 400}{passages[i % 400]}{i // 400}{words(rng, 30)}") for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.start, r.length, r.first_doc_id) for r in chunks.repeated_passages(docs).collect()}
+    assert found == {(i, len(text[: text.index("1") + 1].encode()), len(passages[i - 400]), i - 400) for i, text in rows[400:]}
 
 
 def test_odd_rows(spark):
