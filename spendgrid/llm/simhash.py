@@ -178,11 +178,17 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """The rows of ``docs`` that name their near-duplicate group: the smallest ``doc_id`` of each stays.
+    """One row of ``docs`` for each near-duplicate group: one with the smallest ``doc_id``.
 
-    All columns pass through. Rows without a ``doc_id`` stay, since no key can
-    name them; rows that repeat a key that stays are the same document and stay.
+    All columns pass through. Rows that repeat a ``doc_id`` or have none are
+    grouped by their text like all others; one without a ``doc_id`` stays only
+    if its whole group has none.
     """
-    groups = near_duplicate_groups(docs, shingle)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    parts = [F.col("doc_id").isNull(), F.col("text").isNull(), "doc_id", "text"]
+    # Two hashes of 64 bits name a row; rows equal in both columns share the name.
+    name = F.concat_ws("-", F.hex(F.xxhash64(*parts)), F.hex(F.xxhash64(F.lit(1), *parts)))
+    rows = docs.withColumn("_row", name)
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle)
+    members = rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id").distinct(), "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row").dropDuplicates(["_row"]).select(docs.columns)

@@ -76,9 +76,10 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("component_id", F.lit("x"))
     groups = {(r.doc_id, r.component_id) for r in simhash.near_duplicate_groups(docs).collect()}
     assert groups == {(9, 3), (3, 3), (5, 5), (8, 5), (None, 3), (None, None), (7, 7)}
-    kept = simhash.without_near_duplicates(docs)
+    kept = simhash.without_near_duplicates(docs.unionByName(docs))
     assert kept.columns == docs.columns
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "3", "5", "7", "None", "None"]
+    assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == [
+        ("3", text), ("5", None), ("7", "quite other words"), ("None", "alone here now")]
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
