@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgrid.llm import bpe, chunks, lines, mixing, quality, simhash, token_counts, token_files, topk
+from spendgrid.llm import bpe, chunks, jaccard, lines, mixing, quality, simhash, token_counts, token_files, topk
 from spendgrid.llm.tables import corpus_table
 from spendgrid.session import job_folder
 
@@ -69,3 +69,8 @@ def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that stood before, equal or similar."""
     return lines.without_repeated_lines(corpus_table(spark, folder, "documents"))
+
+
+def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document by shared sequences of five words."""
+    return jaccard.similar_groups(corpus_table(spark, folder, "documents"))
