@@ -40,8 +40,7 @@ class Shingler:
         words = (text or "").encode().lower().split()
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        for word in {*words} - self.known.keys():
-            self.known[word] = xxh64_intdigest(word)
+        self.known.update((word, xxh64_intdigest(word)) for word in {*words} if word not in self.known)
         hashes = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
         size = min(self.words, len(words))
         mixed = np.full(max(0, len(words) - size + 1) if size else 0, size, dtype=np.uint64)
