@@ -28,6 +28,23 @@ def csv_fields(line: Column) -> Column:
     )
 
 
+# Stands for a comma between cells; Unicode reserves it for such internal use.
+_CELL_END = "\ufdd0"
+
+
+def csv_cells(record: Column) -> Column:
+    """The cells of one CSV record, which may hold line breaks and any number of quotes.
+
+    What a quote opens or closes follows from counting, so the time grows with the length only.
+    """
+    parts = F.split(record, '"', -1)  # every second part lies inside quotes
+    marked = F.transform(parts, lambda p, i: F.when(i % 2 == 0, F.replace(p, F.lit(","), F.lit(_CELL_END))).otherwise(p))
+    cells = F.split(F.when(record.contains('"'), F.array_join(marked, '"')).otherwise(F.replace(record, F.lit(","), F.lit(_CELL_END))), _CELL_END, -1)
+    quoted = F.lit('"')
+    return F.transform(cells, lambda c: F.when(c.startswith(quoted) & c.endswith(quoted) & (F.length(c) >= 2), F.replace(
+        c.substr(F.lit(2), F.length(c) - 2), F.lit('""'), quoted)).otherwise(c))
+
+
 def trimmed(c: Column) -> Column:
     """The text without white space of any kind at its ends."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
@@ -55,7 +72,7 @@ def wildcard_regex(pattern: str) -> str:
     """
     if "*" in pattern:
         return "(?iu)" + without_edge_stars(pattern).replace("*", ".*")
-    return "(?iu)^(?:" + pattern + ")$"
+    return "(?iu)^(?:" + pattern + ")\\z"
 
 
 # Characters with a meaning in a regular expression; a pattern without them

@@ -113,8 +113,9 @@ def ingest(bill: Bill, out_dir: str) -> IngestResult:
     matching = bill.files.where(EX.name_matches_exports(F.col("file_name")))
     metadata = EX.file_metadata(matching, bill.fallback_rate).join(with_lines, "file_id", "left_semi")
     write_table(metadata.drop("metadata"), f"{folder}/export_metadata")
-    rejected = EX.discover_exports(bill.files).join(with_lines, "file_id", "left_anti").withColumn(
-        "reason", F.lit("no_rows"))
+    problem = F.col("problem") if "problem" in matching.columns else F.lit(None)
+    rejected = matching.join(with_lines, "file_id", "left_anti").select(
+        "file_id", "file_name", F.coalesce(problem, F.lit("no_rows")).alias("reason"))
     write_table(rejected, f"{folder}/rejected_exports")
     with_lines.unpersist()
     metadata = spark.read.parquet(f"{folder}/export_metadata")
@@ -133,9 +134,12 @@ def ingest_csv_folder(spark: SparkSession, csv_dir: str, out_dir: str, convert:
                       fallback_rate: float = FALLBACK_RATE) -> DataFrame:
     """Loaded lines of a folder of delivered CSV exports, after writing the ingest tables to ``out_dir``.
 
-    ``Bill.of_ingest(spark, out_dir)`` analyses them later without loading again.
+    Files without lines and files that cannot be read are quarantined with the reason.
+    ``Bill.of_ingest(spark, out_dir)`` analyses the lines later without loading again.
     """
     files, lines = read_export_folder(spark, csv_dir)
+    write_table(files, f"{out_dir.rstrip('/')}/export_files")  # the whole files are not read again for their first lines
+    files = spark.read.parquet(f"{out_dir.rstrip('/')}/export_files")
     bill = Bill(spark, csv_dir, convert, fallback_rate)
     bill.files, bill.raw_lines = files, lines
     return ingest(bill, out_dir).lines

@@ -82,3 +82,39 @@ def test_folder_is_loaded_once_and_analysed_later(spark, folder, scratch):
     assert converted["2024-04"] == 1.4 and native["2024-04"] == 7.77
     assert native["2024-03"] == pytest.approx(4 * converted["2024-03"], abs=0.03)
     assert totals("other-rate", fallback_rate=2.0)["2024-04"] == pytest.approx(3.88, abs=0.011)
+
+
+def written(scratch, **texts):
+    path = os.path.join(scratch, "made")
+    for name, text in texts.items():
+        os.makedirs(os.path.join(path, name))
+        with open(os.path.join(path, name, "a-instances-1.csv"), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    return path
+
+
+def test_blank_lines_and_empty_metadata_keep_all_lines(spark, scratch):
+    # Invented files; one has a single column, one only blank lines before its header.
+    path = written(scratch, **{"file_id=7": "Billing Month\n2024-01\n\nInstance Name\n\nx\n\n", "file_id=8": "\n\n\nCost,Instance Name\n1,y\n,\n"})
+    _, lines = read_export_folder(spark, path)
+    got = {(r["file_id"], r["line_no"]): (r["instance_name"], r["cost"]) for r in lines.collect()}
+    assert got == {(7, 1): (None, None), (7, 2): ("x", None), (7, 3): (None, None), (8, 1): ("y", "1"), (8, 2): (None, None)}
+
+
+def test_cells_are_read_as_written(spark, scratch):
+    # Invented cells: line breaks, commas, many quotes, edge spaces, and columns that are not known.
+    cells = ['two\nlines, one "cell"', " edges ", '"' * 9_000, "a\r\nb", "é,"]
+    quoted = ['"' + c.replace('"', '""') + '"' for c in cells]
+    extra = ",".join(f"Extra {i}" for i in range(300))
+    body = "".join(f"{'z,' * 300}{c},5\r\n" for c in quoted)
+    path = written(scratch, one=f"Billing Month\r\n2024-01\r\n\r\n{extra},Instance Name,Cost\r\n{body}")
+    _, lines = read_export_folder(spark, path)
+    assert [r["instance_name"] for r in lines.orderBy("line_no").collect()] == cells
+    assert {r["cost"] for r in lines.collect()} == {"5"}
+
+
+def test_broken_files_are_set_aside(spark, scratch):
+    path = written(scratch, good="Billing Month\n2024-01\n\nCost\n1\n", broken='Billing Month\n2024-01\n\nCost\n"1\n2\n', empty="\n")
+    out = os.path.join(scratch, "loaded")
+    assert [r["cost"] for r in jobs.ingest_csv_folder(spark, path, out, convert=False).collect()] == [1]
+    assert sorted(r["reason"] for r in spark.read.parquet(f"{out}/rejected_exports").collect()) == ["no_rows", "unclosed_quote"]

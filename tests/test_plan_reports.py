@@ -84,7 +84,7 @@ def test_reconciliation_against_line_totals(spark, folder):
 
 
 def test_budget_burn_against_python(spark, folder, table):
-    rows = sorted((r for r in table if r["has_budget_entry"] and not r["is_unlimited"]),
+    rows = sorted((r for r in table if not r["is_unlimited"]),
                   key=lambda r: (r["group_name"], r["billing_month"]))
     expected, running = {}, {}
     for r in rows:
@@ -92,7 +92,8 @@ def test_budget_burn_against_python(spark, folder, table):
         b, a = running.get(key, (0.0, 0.0))
         b, a = b + r["budget"], a + r["actual"]
         running[key] = (b, a)
-        expected[(r["group_name"], r["billing_month"])] = (b, a)
+        if r["has_budget_entry"]:
+            expected[(r["group_name"], r["billing_month"])] = (b, a)
     got = {(r["group_name"], r["billing_month"]): (r["ytd_budget"], r["ytd_actual"])
            for r in jobs.group_budget_burn(spark, folder).collect()}
     assert got.keys() == expected.keys()
