@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..operators import allocation as AL
 from ..operators import analysis as AN
 from ..operators import budget as BU
+from ..operators import chargeback as CB
 from ..operators import saved as SV
 from ..operators.filters import LineFilter, filter_lines, filter_month_range, requested_month_check
 from ..schema import FALLBACK_RATE, LINE_COLUMNS, LINE_SCHEMA_DDL
@@ -369,6 +370,22 @@ def rule_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return AL.rule_validation(Bill(spark, base_dir).rules)
 
 
+def chargeback_statement(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole bill charged to cost groups; writes the rules left out and a check against the bill."""
+    out = out_dir or job_folder(spark, "chargeback_statement")
+    bill = Bill(spark, base_dir)
+    write_csv(AL.rule_validation(bill.rules), f"{out}/rules_left_out")
+    plan = AL.read_plan(CB.without_effect(bill.rules), bill.budget_entries)
+    write_table(CB.charges(AL.with_groups(bill.lines, plan)), f"{out}/charges")
+    charged = spark.read.parquet(f"{out}/charges")
+    check = CB.charges_against_bill(charged)
+    write_csv(check, f"{out}/monthly_check")
+    wrong = check.where("NOT agrees").count()
+    if wrong:
+        raise ValueError(f"charges of {wrong} months do not add up to the bill; see {out}/monthly_check")
+    return charged.drop("billed_cost")
+
+
 # ---------------------------------------------------------------- budgets
 
 def budget_entry_validation(spark: SparkSession, base_dir: str) -> DataFrame:
