@@ -44,7 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def pairs_apart(members: DataFrame, reach: float = 0) -> DataFrame:
     """Pairs ``s``, ``t`` of ids in one ``block`` that are not connected yet and lie within ``reach`` of each other.
 
-    ``members`` has ``block``, ``id``, ``root`` (the id's component so far) and ``at``, a place on a line. Only members
+    ``members`` has ``block``, ``id``, ``root`` (the id's component so far) and ``at``, a place on a line or null if unknown. Only members
     outside the block's largest component are paired with all others, so a large connected group costs one row
     per member.
     """
@@ -53,5 +53,5 @@ def pairs_apart(members: DataFrame, reach: float = 0) -> DataFrame:
     outside = members.join(largest.select("block", "top.root"), ["block", "root"], "left_anti")
     return (outside.select("block", F.col("id").alias("s"), F.col("root").alias("of_s"), F.col("at").alias("at_s"))
             .join(members.select("block", F.col("id").alias("t"), F.col("root").alias("of_t"), F.col("at").alias("at_t")), "block")
-            .where((F.col("of_s") != F.col("of_t")) & (F.abs(F.col("at_s") - F.col("at_t")) <= reach))
+            .where((F.col("of_s") != F.col("of_t")) & F.coalesce(F.abs(F.col("at_s") - F.col("at_t")) <= reach, F.lit(True)))
             .select(F.least("s", "t").alias("s"), F.greatest("s", "t").alias("t")))

@@ -126,18 +126,24 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
                   .select("block", "id", F.count("*").over(region).alias("size"), F.min("id").over(region).alias("pivot"))
                   .where("size > 1"), "regions")
 
+    def of_like_size(pairs: DataFrame) -> DataFrame:
+        """The pairs whose sets can be similar by their sizes alone; only for these are whole sets shuffled."""
+        s, t = (distinct.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}")) for c in "st")
+        return pairs.distinct().join(s, "s").join(t, "t").where(f"100 * least(n_s, n_t) >= {percent} * greatest(n_s, n_t)").select("s", "t")
+
     def linked(compared: DataFrame) -> DataFrame:
         return compared.where(f"100 * share >= {percent} * (n_s + n_t - share)").select(F.col("s").alias("a"), F.col("t").alias("b"))
 
-    compared = saved(shared_shingles(filed.where("id != pivot").select(F.col("pivot").alias("s"), F.col("id").alias("t")), docs, words), "compared")
+    to_pivots = filed.where("id != pivot").select(F.col("pivot").alias("s"), F.col("id").alias("t"))
+    compared = saved(shared_shingles(of_like_size(to_pivots), docs, words), "compared")
     links = linked(compared)
     union = F.col("n_s") + F.col("n_t") - F.col("share")
     distances = compared.select(F.col("s").alias("pivot"), F.col("t").alias("id"), (1 - F.col("share") / union).alias("distance"))
     roots = connected_components(links).select(F.col("node").alias("id"), "root")
     crowded = saved(filed.where("size > 2").join(distances, ["pivot", "id"], "left").join(roots, "id", "left").select(
-        "block", "id", F.coalesce("root", "id").alias("root"), F.coalesce("distance", F.lit(0.0)).alias("at")), "crowded-regions")
+        "block", "id", F.coalesce("root", "id").alias("root"), F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(F.col("distance")).alias("at")), "crowded-regions")
     rest = pairs_apart(crowded, reach=1 - percent / 100 + 1e-9)
-    links = links.unionByName(linked(shared_shingles(rest, docs, words)))
+    links = links.unionByName(linked(shared_shingles(of_like_size(rest), docs, words)))
 
     found = distinct.join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(
         F.col("name").alias("of_name"), F.col("n_shingles").alias("of_size"), F.coalesce("root", "doc_id").alias("component_id"))
