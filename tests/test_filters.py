@@ -105,6 +105,11 @@ def test_pattern_column_by_header_or_snake_name(spark):
     assert kept(df, {"plan_name": ["*ghz*"]}) == [1]
 
 
+def test_exact_pattern_matches_the_whole_value(spark):
+    df = lines_df(spark, [dict(instance_name=n) for n in ["prod-1", "prod-1\n", "prod-1x"]])
+    assert kept(df, {"instance_name": ["prod.1"]}) == kept(df, {"instance_name": ["prod-1"]}) == [1]
+
+
 def test_month_range_and_requested_months(spark):
     df = lines_df(spark, [dict(billing_month=m) for m in ["2024-06", "2024-07", "2025-06", "2025-07", None]])
     assert kept_range(df) == [2, 3]
