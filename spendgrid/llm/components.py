@@ -42,16 +42,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def pairs_apart(members: DataFrame, reach: float = 0) -> DataFrame:
-    """Pairs ``s``, ``t`` of ids in one ``block`` that are not connected yet and lie within ``reach`` of each other.
+    """Pairs ``s``, ``t`` of ids in one ``block`` that are not connected yet and may lie within ``reach`` of each other.
 
-    ``members`` has ``block``, ``id``, ``root`` (the id's component so far) and ``at``, a place on a line or null if unknown. Only members
-    outside the block's largest component are paired with all others, so a large connected group costs one row
-    per member.
+    ``members`` has ``block``, ``id``, ``root`` (the id's component so far) and its least and greatest distance, ``near`` and ``far``, from
+    one point of the block. Only members outside the block's largest component are paired with all others, so a
+    large connected group costs one row per member.
     """
+    def side(rows: DataFrame, c: str) -> DataFrame:
+        return rows.select("block", F.col("id").alias(c), F.struct("root", "near", "far").alias(f"of_{c}"))
+
     largest = (members.groupBy("block", "root").count().groupBy("block")
                .agg(F.max(F.struct("count", "root")).alias("top"), F.count("*").alias("groups")).where("groups > 1"))
     outside = members.join(largest.select("block", "top.root"), ["block", "root"], "left_anti")
-    return (outside.select("block", F.col("id").alias("s"), F.col("root").alias("of_s"), F.col("at").alias("at_s"))
-            .join(members.select("block", F.col("id").alias("t"), F.col("root").alias("of_t"), F.col("at").alias("at_t")), "block")
-            .where((F.col("of_s") != F.col("of_t")) & F.coalesce(F.abs(F.col("at_s") - F.col("at_t")) <= reach, F.lit(True)))
+    least = F.greatest(F.col("of_s.near") - F.col("of_t.far"), F.col("of_t.near") - F.col("of_s.far"))
+    return (side(outside, "s").join(side(members, "t"), "block").where((F.col("of_s.root") != F.col("of_t.root")) & (least <= reach))
             .select(F.least("s", "t").alias("s"), F.greatest("s", "t").alias("t")))

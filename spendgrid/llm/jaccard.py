@@ -8,6 +8,9 @@ wanted distance may lack some of these, but not all of the first few, so each do
 is repeated in as many regions as the distance makes necessary. In a region all are compared
 with one document. What is then still apart is compared with each other, unless the
 distances to that one document differ by more than the wanted distance.
+
+A comparison starts with the sizes of both sets and goes on with bitmaps of about one bit for
+each n-gram. Both prove a least distance. Whole sets are only fetched for pairs that may still be similar.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -68,8 +71,29 @@ def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
     return np.sort(found.where(F.col("n") >= least).select("shingle").toPandas()["shingle"].to_numpy(np.int64))
 
 
+def bitmap(shingles: np.ndarray) -> bytes:
+    """A bit for each n-gram, by its hash; n-grams may share one. The number of bits is a power of two."""
+    size = max(64, 1 << (len(shingles) - 1).bit_length())
+    bits = np.zeros(size, np.uint8)
+    bits[(shingles >> 20) & (size - 1)] = 1
+    return np.packbits(bits).tobytes()
+
+
+def least_apart(a: bytes, b: bytes) -> int:
+    """N-grams that at least must be in only one of two sets, by their bitmaps; the longer one is folded."""
+    x, y = (np.frombuffer(bits, np.uint64) for bits in (a, b))
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_or.reduce(bits.reshape(-1, size)) for bits in (x, y))
+    return int(np.bitwise_count(x ^ y).sum())
+
+
+def distance(apart: Column, sizes: Column) -> Column:
+    """Distance of two sets of so many n-grams together that have ``apart`` of them alone."""
+    return 2 * apart / (sizes + apart)
+
+
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``name`` (a hash of the whole set) and the ``regions`` of every document."""
+    """``doc_id``, ``n_shingles``, ``name`` (a hash of the whole set), its ``bitmap`` and the ``regions`` of every document."""
     last = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, words))  # its size is bounded, see FREQUENT
 
     def regions(shingles: np.ndarray) -> np.ndarray:
@@ -84,15 +108,29 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
             found = [shingler.shingles(t) for t in batch["text"]]
             names = np.array([xxh64_intdigest(s.tobytes()) for s in found], dtype=np.uint64).view(np.int64)
             yield pd.DataFrame({"doc_id": batch["doc_id"].array, "n_shingles": [len(s) for s in found], "name": names,
+                                "bitmap": [bitmap(s) for s in found],
                                 "regions": [regions(s) for s in found]})
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(sets, f"doc_id {key}, n_shingles long, name long, regions array<long>")
+    return docs.select("doc_id", "text").mapInPandas(sets, f"doc_id {key}, n_shingles long, name long, bitmap binary, regions array<long>")
 
 
-def shared_shingles(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """The distinct pairs ``s``, ``t`` of ``doc_id`` with the n-grams of both (``n_s``, ``n_t``) and those they ``share``."""
-    pairs = saved(pairs.distinct(), "set-pairs")
+def by_bitmaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``s``, ``t`` of ``doc_id`` with the n-grams of both together (``sizes``) and those that at least are ``apart``."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            apart = np.array([least_apart(a, b) for a, b in zip(batch["of_s"], batch["of_t"])], np.int64)
+            unlike = (batch["n_s"] - batch["n_t"]).abs()
+            yield pd.DataFrame({"s": batch["s"], "t": batch["t"], "sizes": batch["n_s"] + batch["n_t"], "apart": np.maximum(apart, unlike)})
+
+    s, t = (sets.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("bitmap").alias(f"of_{c}")) for c in "st")
+    key = sets.schema["doc_id"].dataType.simpleString()
+    return pairs.join(s, "s").join(t, "t").mapInPandas(compare, f"s {key}, t {key}, sizes long, apart long")
+
+
+def by_sets(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The pairs ``s``, ``t`` of ``doc_id`` with the n-grams of both together (``sizes``) and those that are ``apart``."""
     wanted = pairs.select(F.col("s").alias("doc_id")).unionByName(pairs.select(F.col("t").alias("doc_id"))).distinct()
     prefix = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - PREFIX_BITS)
     prefixes = F.broadcast(wanted.select(prefix.alias("prefix")).distinct())  # at most 2 ** PREFIX_BITS numbers
@@ -105,9 +143,10 @@ def shared_shingles(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
 
     key = docs.schema["doc_id"].dataType.simpleString()
     found = saved(texts.mapInPandas(sets, f"doc_id {key}, shingles array<long>").dropDuplicates(["doc_id"]), "sets")
-    both = (pairs.join(found.select(F.col("doc_id").alias("s"), F.col("shingles").alias("of_s")), "s")
+    both = (pairs.select("s", "t").join(found.select(F.col("doc_id").alias("s"), F.col("shingles").alias("of_s")), "s")
             .join(found.select(F.col("doc_id").alias("t"), F.col("shingles").alias("of_t")), "t"))
-    return both.select("s", "t", F.size("of_s").alias("n_s"), F.size("of_t").alias("n_t"), F.size(F.array_intersect("of_s", "of_t")).alias("share"))
+    sizes = (F.size("of_s") + F.size("of_t")).cast("long")
+    return both.select("s", "t", sizes.alias("sizes"), (sizes - 2 * F.size(F.array_intersect("of_s", "of_t"))).alias("apart"))
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -120,30 +159,41 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     """
     sets = saved(shingle_sets(docs, words, percent), "shingle-sets")
     distinct = saved(sets.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("name", "n_shingles")
-                     .agg(F.min(F.struct("doc_id", "regions")).alias("first")).select("name", "n_shingles", "first.*"), "distinct-sets")
+                     .agg(F.min(F.struct("doc_id", "bitmap", "regions")).alias("first")).select("name", "n_shingles", "first.*"), "distinct-sets")
     region = Window.partitionBy("block")
-    filed = saved(distinct.select(F.explode("regions").alias("block"), F.col("doc_id").alias("id"))
-                  .select("block", "id", F.count("*").over(region).alias("size"), F.min("id").over(region).alias("pivot"))
+    filed = saved(distinct.select(F.explode("regions").alias("block"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
+                  .select("block", "id", "n", F.count("*").over(region).alias("size"), F.min(F.struct("id", "n")).over(region).alias("pivot"))
                   .where("size > 1"), "regions")
 
-    def of_like_size(pairs: DataFrame) -> DataFrame:
-        """The pairs whose sets can be similar by their sizes alone; only for these are whole sets shuffled."""
-        s, t = (distinct.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}")) for c in "st")
-        return pairs.distinct().join(s, "s").join(t, "t").where(f"100 * least(n_s, n_t) >= {percent} * greatest(n_s, n_t)").select("s", "t")
+    # Share / union >= percent / 100, where sizes = union + share and apart = union - share.
+    similar = f"100 * (sizes - apart) >= {percent} * (sizes + apart)"
+
+    def like(n: str, m: str) -> str:
+        return f"100 * least({n}, {m}) >= {percent} * greatest({n}, {m})"
 
-    def linked(compared: DataFrame) -> DataFrame:
-        return compared.where(f"100 * share >= {percent} * (n_s + n_t - share)").select(F.col("s").alias("a"), F.col("t").alias("b"))
+    to_pivots = (filed.where("id != pivot.id").where(like("n", "pivot.n"))
+                 .select(F.col("pivot.id").alias("s"), F.col("id").alias("t")).distinct())
+    bounds = saved(by_bitmaps(to_pivots, distinct), "pivot-bounds")
+    compared = saved(by_sets(bounds.where(similar), docs, words), "pivot-distances")
+    links = compared.where(similar).select(F.col("s").alias("a"), F.col("t").alias("b"))
 
-    to_pivots = filed.where("id != pivot").select(F.col("pivot").alias("s"), F.col("id").alias("t"))
-    compared = saved(shared_shingles(of_like_size(to_pivots), docs, words), "compared")
-    links = linked(compared)
-    union = F.col("n_s") + F.col("n_t") - F.col("share")
-    distances = compared.select(F.col("s").alias("pivot"), F.col("t").alias("id"), (1 - F.col("share") / union).alias("distance"))
+    # Each document is at least so ``near`` to its pivot and at most so ``far`` from it.
+    between = distance(F.col("apart"), F.col("sizes"))
+    known = (compared.select("s", "t", between.alias("near"), between.alias("far"))
+             .unionByName(bounds.where(f"NOT ({similar})").select("s", "t", between.alias("near"), F.lit(1.0).alias("far"))))
     roots = connected_components(links).select(F.col("node").alias("id"), "root")
-    crowded = saved(filed.where("size > 2").join(distances, ["pivot", "id"], "left").join(roots, "id", "left").select(
-        "block", "id", F.coalesce("root", "id").alias("root"), F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(F.col("distance")).alias("at")), "crowded-regions")
+    is_pivot = F.col("id") == F.col("pivot.id")
+    by_size = 1 - F.least("n", "pivot.n") / F.greatest("n", "pivot.n")
+    crowded = saved(
+        filed.where("size > 2").withColumn("s", F.col("pivot.id")).join(known.withColumnRenamed("t", "id"), ["s", "id"], "left")
+        .join(roots, "id", "left").select(
+            "block", "id", F.coalesce("root", "id").alias("root"), F.when(is_pivot, 0.0).otherwise(F.coalesce("near", by_size)).alias("near"),
+            F.when(is_pivot, 0.0).otherwise(F.coalesce("far", F.lit(1.0))).alias("far")), "crowded-regions")
     rest = pairs_apart(crowded, reach=1 - percent / 100 + 1e-9)
-    links = links.unionByName(linked(shared_shingles(of_like_size(rest), docs, words)))
+    s, t = (distinct.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}")) for c in "st")
+    rest = rest.distinct().join(s, "s").join(t, "t").where(like("n_s", "n_t")).select("s", "t")
+    rest = saved(by_bitmaps(rest, distinct).where(similar), "pairs-apart")
+    links = links.unionByName(by_sets(rest, docs, words).where(similar).select(F.col("s").alias("a"), F.col("t").alias("b")))
 
     found = distinct.join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(
         F.col("name").alias("of_name"), F.col("n_shingles").alias("of_size"), F.coalesce("root", "doc_id").alias("component_id"))
