@@ -6,8 +6,8 @@ here are sets of a single n-gram. A document is nearest to those it contains, an
 the region of the first of them in a fixed order, frequent n-grams last. A document within the
 wanted distance may lack some of these, but not all of the first few, so each document
 is repeated in as many regions as the distance makes necessary. In a region all are compared
-with one document. What is then still apart is compared with each other, unless the
-distances to that one document differ by more than the wanted distance.
+with one document, and those not connected then with a second one. What is still apart is compared with
+each other, unless the distances to the first document differ by more than the wanted distance.
 
 A comparison starts with the sizes of both sets and goes on with bitmaps of about one bit for
 each n-gram. Both prove a least distance. Whole sets are only fetched for pairs that may still be similar.
@@ -187,13 +187,24 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     crowded = saved(
         filed.where("size > 2").withColumn("s", F.col("pivot.id")).join(known.withColumnRenamed("t", "id"), ["s", "id"], "left")
         .join(roots, "id", "left").select(
-            "block", "id", F.coalesce("root", "id").alias("root"), F.when(is_pivot, 0.0).otherwise(F.coalesce("near", by_size)).alias("near"),
+            "block", "id", is_pivot.alias("is_pivot"), F.coalesce("root", "id").alias("root"), F.when(is_pivot, 0.0).otherwise(F.coalesce("near", by_size)).alias("near"),
             F.when(is_pivot, 0.0).otherwise(F.coalesce("far", F.lit(1.0))).alias("far")), "crowded-regions")
-    rest = pairs_apart(crowded, reach=1 - percent / 100 + 1e-9)
-    s, t = (distinct.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}")) for c in "st")
-    rest = rest.distinct().join(s, "s").join(t, "t").where(like("n_s", "n_t")).select("s", "t")
-    rest = saved(by_bitmaps(rest, distinct).where(similar), "pairs-apart")
-    links = links.unionByName(by_sets(rest, docs, words).where(similar).select(F.col("s").alias("a"), F.col("t").alias("b")))
+    def links_among(pairs: DataFrame) -> DataFrame:
+        s, t = (distinct.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}")) for c in "st")
+        close = pairs.distinct().join(s, "s").join(t, "t").where(like("n_s", "n_t")).select("s", "t")
+        close = saved(by_bitmaps(close, distinct).where(similar), "close-pairs")
+        return by_sets(close, docs, words).where(similar).select(F.col("s").alias("a"), F.col("t").alias("b"))
+
+    # Of copies that each differ a little from one text, the one nearest to the pivot is nearest to that text, too. It is
+    # the next pivot, for what is not connected with it yet.
+    nearest = F.min(F.when((F.col("near") == F.col("far")) & ~F.col("is_pivot"), F.struct("near", "id", "root"))).alias("next")
+    second = crowded.groupBy("block").agg(nearest).where("next IS NOT NULL")
+    to_second = crowded.join(second, "block").where("root != next.root").select(
+        F.least("id", "next.id").alias("s"), F.greatest("id", "next.id").alias("t"))
+    links = saved(links.unionByName(links_among(to_second)), "pivot-links")
+    roots = connected_components(links).select(F.col("node").alias("id"), F.col("root").alias("now"))
+    crowded = crowded.join(roots, "id", "left").withColumn("root", F.coalesce("now", "id"))
+    links = links.unionByName(links_among(pairs_apart(crowded, reach=1 - percent / 100 + 1e-9)))
 
     found = distinct.join(connected_components(links), F.col("doc_id") == F.col("node"), "left").select(
         F.col("name").alias("of_name"), F.col("n_shingles").alias("of_size"), F.coalesce("root", "doc_id").alias("component_id"))
