@@ -52,3 +52,23 @@ def charges_against_bill(charged: DataFrame, tolerance: float = 0.01) -> DataFra
     months = charged.groupBy(MONTH).agg(F.sum("charged_cost").alias("charged_cost"), F.sum("billed_cost").alias("billed_cost"))
     apart = F.abs(F.col("charged_cost") - F.col("billed_cost"))
     return months.withColumn("agrees", apart <= F.greatest(F.lit(tolerance), F.abs("billed_cost") * 1e-9))
+
+
+def unclaimed_name_prefixes(tagged: DataFrame) -> DataFrame:
+    """Name prefixes under which lines belong to no group, as candidates for new rules.
+
+    A prefix is the lower-case instance name up to its first ``-``, ``.`` or ``_``. ``claimed_cost`` is what groups
+    already claim under it. Lines are summed per name and month first, so that a prefix with
+    much of the bill costs few rows.
+    """
+    name = F.regexp_replace(F.lower("instance_name"), r"(?U)^\s+|\s+$", "")
+    sums = (tagged.select(F.regexp_extract(name, r"^[^-._]*", 0).alias("name_prefix"), "instance_name", MONTH, "cost",
+                          (F.size("groups") > 0).alias("claimed"))
+            .groupBy("name_prefix", "instance_name", MONTH, "claimed").agg(F.sum("cost").alias("cost"), F.count("*").alias("lines")))
+    free = ~F.col("claimed")
+    return sums.groupBy("name_prefix").agg(
+        F.sum(F.when(free, F.col("cost"))).alias("unclaimed_cost"), F.sum(F.when(free, F.col("lines"))).alias("unclaimed_lines"),
+        F.countDistinct(F.when(free, F.col("instance_name"))).alias("instance_count"),
+        F.countDistinct(F.when(free, F.col(MONTH))).alias("months_active"),
+        F.sum(F.when(free, 0.0).otherwise(F.col("cost"))).alias("claimed_cost"),
+    ).where("name_prefix != '' AND unclaimed_lines > 0")

@@ -18,12 +18,16 @@ from pyspark.sql import functions as F
 from ..operators import allocation as AL
 from ..operators import analysis as AN
 from ..operators import budget as BU
+from ..operators import catalogue as CA
 from ..operators import chargeback as CB
+from ..operators import corrections as CO
+from ..operators import forecast as FC
 from ..operators import saved as SV
-from ..operators.filters import LineFilter, filter_lines, filter_month_range, requested_month_check
+from ..operators import spans as SP
+from ..operators.filters import LineFilter, filter_lines, filter_month_range, requested_month_check, tag_filters
 from ..schema import FALLBACK_RATE, LINE_COLUMNS, LINE_SCHEMA_DDL
 from ..session import job_folder
-from ..sinks import write_csv, write_sorted_by_month, write_table, write_views
+from ..sinks import write_csv, write_csv_parts, write_sorted_by_month, write_table, write_views
 from ..sources import exports as EX
 from ..sources.export_csv import read_export_folder
 from .bill import Bill
@@ -146,8 +150,39 @@ def ingest_csv_folder(spark: SparkSession, csv_dir: str, out_dir: str, convert:
     return ingest(bill, out_dir).lines
 
 
+def correct_bill(loaded: Bill, out_dir: str) -> DataFrame:
+    """The corrected monthly bill of an ingest, after writing what it consists of to ``out_dir``.
+
+    Writes ``superseded_files``, the corrected ``lines`` partitioned by month, and ``monthly_bill``. The ingest stays
+    as it is, so correcting it again gives the same.
+    """
+    out = out_dir.rstrip("/")
+    write_table(CO.superseded_files(loaded.metadata), f"{out}/superseded_files")
+    superseded = loaded.spark.read.parquet(f"{out}/superseded_files")
+    write_table(CO.corrected_lines(loaded.lines, superseded), f"{out}/lines", partition_by=["billing_month"])
+    write_table(CO.corrected_monthly_bill(loaded.lines, superseded), f"{out}/monthly_bill")
+    return loaded.spark.read.parquet(f"{out}/monthly_bill")
+
+
+def corrected_monthly_bill(spark: SparkSession, base_dir: str, ingest_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Monthly bill in which a month that an account exported again counts once.
+
+    Starts from the tables in ``ingest_dir``; without it, the folder is ingested first.
+    """
+    if ingest_dir is None:
+        ingest_dir = ingest(Bill(spark, base_dir), job_folder(spark, "ingest_billing_exports")).folder
+    return correct_bill(Bill.of_ingest(spark, ingest_dir), out_dir or job_folder(spark, "corrected_monthly_bill"))
+
+
 # ---------------------------------------------------------------- analysis
 
+def service_totals_any_span(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Totals per service for every span of months, from monthly summaries that are written first."""
+    folder = f"{out_dir or job_folder(spark, 'service_totals_any_span')}/month_summaries"
+    write_table(SP.month_summaries(Bill(spark, base_dir).lines), folder)
+    return SP.totals_of_spans(spark.read.parquet(folder))
+
+
 def cost_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
     return AN.cost_change_drivers(Bill(spark, base_dir).lines)
 
@@ -324,6 +359,25 @@ def saved_filter_monthly_costs(spark: SparkSession, base_dir: str) -> DataFrame:
     return SV.saved_filter_monthly_costs(bill.lines, bill.saved_filters)
 
 
+def saved_filter_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Instance details of every saved filter; writes each filter's lines, monthly costs and details as CSV.
+
+    The lines are read once for all filters. ``without_lines`` lists the filters that keep none.
+    """
+    out = (out_dir or job_folder(spark, "saved_filter_export")).rstrip("/")
+    bill = Bill(spark, base_dir)
+    write_table(tag_filters(bill.lines, bill.saved_filters), f"{out}/kept")
+    kept = spark.read.parquet(f"{out}/kept")
+    write_table(SV.instance_details(kept), f"{out}/details")
+    details = spark.read.parquet(f"{out}/details")
+    write_csv_parts(kept, f"{out}/lines", "filter_id")
+    write_csv_parts(SV.monthly_costs(kept), f"{out}/monthly_costs", "filter_id")
+    write_csv_parts(details, f"{out}/instance_details", "filter_id")
+    unused = bill.table("saved_filters").select("filter_id").distinct().join(kept, "filter_id", "left_anti")
+    write_csv(unused, f"{out}/without_lines")
+    return details
+
+
 # ---------------------------------------------------------------- allocation
 
 def group_line_membership(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -370,13 +424,32 @@ def rule_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return AL.rule_validation(Bill(spark, base_dir).rules)
 
 
+def _chargeable(bill: Bill) -> DataFrame:
+    """Loaded lines with the groups that rules able to work put them in."""
+    return AL.with_groups(bill.lines, AL.read_plan(CB.without_effect(bill.rules), bill.budget_entries))
+
+
+def unclaimed_name_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return CB.unclaimed_name_prefixes(_chargeable(Bill(spark, base_dir)))
+
+
+def pattern_catalogue_allocation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cost per name pattern and month, for a catalogue of patterns derived from the names on the bill."""
+    out = (out_dir or job_folder(spark, "pattern_catalogue_allocation")).rstrip("/")
+    lines = Bill(spark, base_dir).lines
+    write_table(lines.groupBy("instance_name", "billing_month").agg(F.count("*").alias("line_count"), F.sum("cost").alias("cost")), f"{out}/names")
+    names = spark.read.parquet(f"{out}/names")
+    by_name = CA.by_name_and_month(names)
+    write_table(CA.matching_patterns(by_name.select("name").distinct(), CA.name_patterns(names)), f"{out}/matches")
+    return CA.catalogue_costs(by_name, spark.read.parquet(f"{out}/matches"))
+
+
 def chargeback_statement(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole bill charged to cost groups; writes the rules left out and a check against the bill."""
     out = out_dir or job_folder(spark, "chargeback_statement")
     bill = Bill(spark, base_dir)
     write_csv(AL.rule_validation(bill.rules), f"{out}/rules_left_out")
-    plan = AL.read_plan(CB.without_effect(bill.rules), bill.budget_entries)
-    write_table(CB.charges(AL.with_groups(bill.lines, plan)), f"{out}/charges")
+    write_table(CB.charges(_chargeable(bill)), f"{out}/charges")
     charged = spark.read.parquet(f"{out}/charges")
     check = CB.charges_against_bill(charged)
     write_csv(check, f"{out}/monthly_check")
@@ -436,6 +509,11 @@ def group_budget_burn(spark: SparkSession, base_dir: str) -> DataFrame:
     return BU.group_budget_burn(Bill(spark, base_dir).group_month)
 
 
+def open_month_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    bill = Bill(spark, base_dir)
+    return FC.open_month_forecast(bill.tagged, bill.metadata, CO.superseded_files(bill.metadata).select("file_id"), bill.budgets)
+
+
 def planned_vs_unplanned_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return BU.planned_vs_unplanned_series(Bill(spark, base_dir).planning_totals)
 

@@ -54,9 +54,19 @@ def write_sorted_by_month(df: DataFrame, path: str, order: list[Column], month:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "errorifexists") -> str:
-    """Write a Parquet table, optionally partitioned."""
-    writer = df.write.mode(mode)
+    """Write a Parquet table, optionally partitioned.
+
+    The rows of a partition are brought together first, so the number of files follows its size;
+    adaptive execution splits large ones over several tasks.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
+    return path
+
+
+def write_csv_parts(df: DataFrame, path: str, part: str) -> str:
+    """Write CSV with a header row, apart for each value of ``part``: one folder ``<part>=<value>`` each."""
+    df.hint("rebalance", part).write.mode("errorifexists").partitionBy(part).options(**CSV_OPTIONS).csv(path)
     return path

@@ -63,11 +63,15 @@ def _meta_value(pairs: Column, key: str) -> Column:
     return F.try_element_at(hits, F.lit(-1))["v"]
 
 
+def wall_clock(created: Column) -> Column:
+    """An ISO creation time as written, with no zone shift."""
+    local = F.regexp_replace(created, _ZONE_SUFFIX, "")
+    return F.when(created.rlike(_ISO_TIME), local.try_cast("timestamp_ntz"))
+
+
 def wall_clock_month(created: Column) -> Column:
     """``yyyy-MM`` of an ISO creation time as written, with no zone shift."""
-    local = F.regexp_replace(created, _ZONE_SUFFIX, "")
-    ts = F.when(created.rlike(_ISO_TIME), local.try_cast("timestamp_ntz"))
-    return F.date_format(ts, "yyyy-MM")
+    return F.date_format(wall_clock(created), "yyyy-MM")
 
 
 def file_metadata(files: DataFrame, fallback_rate: float = FALLBACK_RATE) -> DataFrame:

@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from spendgrid.plans.bill import Bill
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -30,3 +32,10 @@ def data_root():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="spendgrid-run-")
+
+
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def loaded(request, spark, data_root):
+    """A billing folder and all its loaded lines."""
+    folder = f"{data_root}/{request.param}"
+    return folder, Bill(spark, folder).lines.collect()
