@@ -26,3 +26,12 @@ def test_copies_are_removed_without_sorting_input_splits(spark, data_root, capsy
     assert len(below) == 2 and "Sort" not in below[1]
     rows = spark.createDataFrame([(1, n % 9000, "x") for n in range(18000)], "file_id long, line_no long, cost string")
     assert unique_lines(rows).columns == rows.columns and unique_lines(rows).count() == 9000
+
+
+def test_values_are_counted_before_groups_are_listed(spark, data_root):
+    lines = Bill(spark, f"{data_root}/sf0.001").lines.limit(10)
+    plan = [AL.GroupRules(f"group {n}", (LineFilter({"instance_name": ["*"]}, "and"),), ()) for n in range(70)]
+    named = lines.where("instance_name IS NOT NULL")
+    assert AL.with_value_marks(named, plan).count() == named.count()
+    assert {r.record_count for r in AL.value_totals(AL.with_value_marks(named, plan), plan).groupBy("group_name").agg(
+        F.sum("record_count").alias("record_count")).collect()} == {named.drop("file_id", "line_no", "file_name").distinct().where("billing_month IS NOT NULL").count()}
