@@ -28,6 +28,12 @@ def test_copies_are_removed_without_sorting_input_splits(spark, data_root, capsy
     assert unique_lines(rows).columns == rows.columns and unique_lines(rows).count() == 9000
 
 
+def test_lines_are_shuffled_once_to_be_written_by_month(spark, data_root, capsys):
+    bill = Bill(spark, f"{data_root}/sf0.001")
+    assert shuffles(physical(bill.lines_by_month(), capsys)) == 1
+    assert bill.lines_by_month().count() == bill.lines.count()
+
+
 def test_values_are_counted_before_groups_are_listed(spark, data_root):
     lines = Bill(spark, f"{data_root}/sf0.001").lines.limit(10)
     plan = [AL.GroupRules(f"group {n}", (LineFilter({"instance_name": ["*"]}, "and"),), ()) for n in range(70)]
