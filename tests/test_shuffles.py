@@ -41,3 +41,12 @@ def test_values_are_counted_before_groups_are_listed(spark, data_root):
     assert AL.with_value_marks(named, plan).count() == named.count()
     assert {r.record_count for r in AL.value_totals(AL.with_value_marks(named, plan), plan).groupBy("group_name").agg(
         F.sum("record_count").alias("record_count")).collect()} == {named.drop("file_id", "line_no", "file_name").distinct().where("billing_month IS NOT NULL").count()}
+
+
+def test_csv_files_are_split_into_lines_in_place(spark, scratch, capsys):
+    with open(f"{scratch}/a-instances-1.csv", "w") as out:  # an invented export
+        out.write('\n\n\nInstance Name,Cost\n"a\nb",1\n\n"c ""d""",2\n')
+    files, lines = read_export_folder(spark, scratch)
+    assert shuffles(physical(files, capsys)) == shuffles(physical(lines, capsys)) == 0
+    assert [(r.line_no, r.instance_name, r.cost) for r in lines.orderBy("line_no").collect()] == [
+        (1, "a\nb", "1"), (2, None, None), (3, 'c "d"', "2")]
