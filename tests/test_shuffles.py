@@ -50,3 +50,10 @@ def test_csv_files_are_split_into_lines_in_place(spark, scratch, capsys):
     assert shuffles(physical(files, capsys)) == shuffles(physical(lines, capsys)) == 0
     assert [(r.line_no, r.instance_name, r.cost) for r in lines.orderBy("line_no").collect()] == [
         (1, "a\nb", "1"), (2, None, None), (3, 'c "d"', "2")]
+
+
+def test_a_line_kept_by_several_filters_is_stored_once(spark, data_root, scratch):
+    jobs.saved_filter_export(spark, f"{data_root}/sf0.001", f"{scratch}/out")
+    kept = spark.read.parquet(f"{scratch}/out/kept")
+    assert kept.where(F.size("filter_ids") > 1).count() > 0
+    assert kept.count() == kept.select("file_id", "line_no").distinct().count()
