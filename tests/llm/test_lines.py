@@ -90,3 +90,18 @@ def test_crowded_blocks_lose_no_line(spark, monkeypatch):
     for r in rows.collect():
         groups.setdefault(root.get(tuple(r.line), tuple(r.line)), set()).add(r.words[0])
     assert sorted(map(sorted, groups.values())) == [["a"], ["b"], ["c"]]
+
+
+def test_other_lines_do_not_change_which_lines_are_similar(spark):
+    rng = random.Random(8)
+    base = [[f"{rng.choice('abcdefgh')}{rng.randrange(300)}" for _ in range(14)] for _ in range(60)]
+    texts = [" ".join(words) for words in base] + [" ".join([*words[:at], "zz", *words[at + 1:]]) for at, words in enumerate(base * 2, 1) for at in [at % 14]]
+    few = named(spark, texts)
+    more = few.unionByName(spark.range(140_000).select(F.concat(F.lit("n"), F.hex(F.xxhash64("id"))).alias("words")).withColumn(
+        "line", F.struct(F.xxhash64("words").alias("hash"), F.xxhash64(F.lit(1), "words").alias("more"))))
+
+    def groups(rows):
+        found = lines.connected_components(lines.similar_lines(rows)).join(few.select(F.col("line").alias("node")).distinct(), "node")
+        return {(r.node, r.root) for r in found.collect()}
+
+    assert groups(few) == groups(more)
