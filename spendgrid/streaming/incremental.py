@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schema import LINE_COLUMNS, LINE_SCHEMA_DDL
-from ..sources.exports import load_lines, name_matches_exports
+from ..sources.exports import load_lines, name_matches_exports, unique_lines_by_month
 
 log = logging.getLogger(__name__)
 
@@ -90,7 +90,7 @@ def load_file_batch(files: DataFrame, raw_lines: DataFrame, table_dir: str, batc
     ``files`` holds export_files rows chosen for this batch. Files that do not match the export name pattern are ignored,
     files of committed batches are skipped and files without lines are
     quarantined. When the batch is already committed nothing is written and
-    its committed lines are returned. Returns the batch's lines, cached and
+    its committed lines are returned. Returns the batch's lines as written, to be cached on first use and
     tagged with their ``load_attempt``; the caller unpersists them.
     """
     spark = files.sparkSession
@@ -110,8 +110,10 @@ def load_file_batch(files: DataFrame, raw_lines: DataFrame, table_dir: str, batc
            .where(F.col(ATTEMPT) == attempt).select("file_id"))
     batch_files = candidates.join(ids, "file_id", "left_semi").persist()
     lines = raw_lines.join(ids, "file_id", "left_semi").select(raw_lines.columns)
-    loaded = load_lines(batch_files, lines).withColumn(ATTEMPT, F.lit(attempt)).persist()
+    loaded = unique_lines_by_month(load_lines(batch_files, lines, unique=False)).withColumn(ATTEMPT, F.lit(attempt))
     _append(loaded, _path(table_dir, "lines"), ["billing_month", ATTEMPT])
+    loaded = (read_parquet_or_empty(spark, _path(table_dir, "lines"), f"{LINE_SCHEMA_DDL}, {ATTEMPT} string")
+              .where(F.col(ATTEMPT) == attempt).select(*LINE_COLUMNS, ATTEMPT))
 
     with_lines = loaded.select("file_id").distinct()
     rejected = batch_files.join(with_lines, "file_id", "left_anti").select(
@@ -128,7 +130,7 @@ def load_file_batch(files: DataFrame, raw_lines: DataFrame, table_dir: str, batc
     )
     _append(commit.coalesce(1), _path(table_dir, "_batches"), [BATCH])
     batch_files.unpersist()
-    return loaded
+    return loaded.persist()
 
 
 def next_batch_files(files: DataFrame, table_dir: str, batch_files: int | None = None) -> DataFrame:
