@@ -6,6 +6,7 @@ from spendgrid.operators import allocation as AL
 from spendgrid.operators.filters import LineFilter
 from spendgrid.plans import jobs
 from spendgrid.plans.bill import Bill
+from spendgrid.sources import exports
 from spendgrid.sources.export_csv import read_export_folder
 from spendgrid.sources.exports import unique_lines
 
@@ -28,6 +29,15 @@ def test_copies_are_removed_without_sorting_input_splits(spark, data_root, capsy
     assert unique_lines(rows).columns == rows.columns and unique_lines(rows).count() == 9000
 
 
+def test_more_lines_take_more_tasks_not_larger_ones(spark, data_root, monkeypatch, capsys):
+    monkeypatch.setattr(exports, "LINES_A_TASK", 100)
+    bill = Bill(spark, f"{data_root}/sf0.001")
+    tasks = -(-bill.raw_lines.count() // 100)
+    assert tasks > 10
+    for lines in (bill.lines, bill.kept_lines(lambda rows: rows)):
+        assert f", {tasks}), REPARTITION_BY_NUM" in physical(lines, capsys)
+
+
 def test_lines_are_shuffled_once_to_be_written_by_month(spark, data_root, capsys):
     bill = Bill(spark, f"{data_root}/sf0.001")
     assert shuffles(physical(bill.lines_by_month(), capsys)) == 1
