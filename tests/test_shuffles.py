@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from spendgrid.operators import allocation as AL
+from spendgrid.operators import analysis as AN
 from spendgrid.operators.filters import LineFilter
 from spendgrid.plans import jobs
 from spendgrid.plans.bill import Bill
@@ -44,6 +45,14 @@ def test_lines_are_shuffled_once_to_be_written_by_month(spark, data_root, capsys
     assert bill.lines_by_month().count() == bill.lines.count()
 
 
+def test_line_detail_is_shuffled_once(spark, data_root, monkeypatch, capsys):
+    monkeypatch.setattr(exports, "LINES_A_TASK", 500)
+    bill = Bill(spark, f"{data_root}/sf0.001")
+    detail = jobs.line_detail_export(spark, bill.base_dir)
+    assert shuffles(physical(detail, capsys)) == 1
+    assert detail.collect() == AN.line_detail(bill.lines).orderBy(*AN.line_detail_order()).collect()
+
+
 def test_values_are_counted_before_groups_are_listed(spark, data_root):
     lines = Bill(spark, f"{data_root}/sf0.001").lines.limit(10)
     plan = [AL.GroupRules(f"group {n}", (LineFilter({"instance_name": ["*"]}, "and"),), ()) for n in range(70)]
