@@ -53,6 +53,12 @@ def test_line_detail_is_shuffled_once(spark, data_root, monkeypatch, capsys):
     assert detail.collect() == AN.line_detail(bill.lines).orderBy(*AN.line_detail_order()).collect()
 
 
+def test_lines_that_no_filter_keeps_are_not_shuffled(spark, data_root, capsys):
+    for job in (jobs.saved_filter_summaries, jobs.saved_filter_monthly_costs):
+        below = physical(job(spark, f"{data_root}/sf0.001"), capsys).split("REPARTITION_BY_NUM")
+        assert len(below) == 2 and "Filter (size(filter_ids" in below[1]
+
+
 def test_values_are_counted_before_groups_are_listed(spark, data_root):
     lines = Bill(spark, f"{data_root}/sf0.001").lines.limit(10)
     plan = [AL.GroupRules(f"group {n}", (LineFilter({"instance_name": ["*"]}, "and"),), ()) for n in range(70)]
