@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,3 +46,33 @@ def test_odd_rows(spark):
     got = sorted(map(tuple, jaccard.similar_groups(docs).collect()), key=str)
     assert got == sorted([(None, 1, 2), (2, 1, 2), (2, 1, 2), (None, 1, None), (3, 0, 3)], key=str)
     assert jaccard.similar_groups(docs.limit(0)).count() == 0
+
+
+def test_documents_of_a_region_are_told_apart_before_pairs_are_made(spark, monkeypatch):
+    rng = random.Random(7)
+    shared = " ".join(f"common{i}" for i in range(30))  # made-up texts that have only this passage in common
+    rows = [(i, shared + " " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(100))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(jaccard, "FREQUENT", 1)
+    made = []
+
+    def counted(*args, **kwargs):
+        pairs = pairs_apart(*args, **kwargs)
+        made.append(pairs.count())
+        return pairs
+
+    pairs_apart = jaccard.pairs_apart
+    monkeypatch.setattr(jaccard, "pairs_apart", counted)
+    assert {r.component_id for r in jaccard.similar_groups(docs).collect()} == set(range(60))
+    assert made == [0]
+
+
+def test_parities_never_exceed_the_difference():
+    rng = np.random.default_rng(3)
+    for n, m, both in ((5, 900, 3), (300, 310, 280), (4000, 60, 50), (1, 1, 0)):
+        found = np.unique(rng.integers(-2**63, 2**63, n + m, dtype=np.int64))
+        a, b = found[:n], np.concatenate([found[:both], found[n:n + m - both]])
+        apart = len(np.setxor1d(a, b))
+        assert jaccard.least_apart(jaccard.bitmap(a), jaccard.bitmap(b)) <= apart
+        x, y = (np.frombuffer(jaccard.parities(s, 256), np.uint64) for s in (a, b))
+        assert np.bitwise_count(x ^ y).sum() <= apart
