@@ -39,6 +39,26 @@ def test_more_lines_take_more_tasks_not_larger_ones(spark, data_root, monkeypatc
         assert f", {tasks}), REPARTITION_BY_NUM" in physical(lines, capsys)
 
 
+def test_metadata_of_many_files_costs_no_other_shuffle_of_lines(spark, data_root, monkeypatch, capsys):
+    def opened():
+        bill = Bill(spark, f"{data_root}/sf0.001")
+        bill.raw_lines = bill.raw_lines.withColumn("line_no", F.col("line_no") * 3000)  # lines of a file in several tasks
+        return bill.lines, bill.loaded_lines()
+
+    expected = [sorted(map(repr, lines.collect())) for lines in opened()]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    monkeypatch.setattr(exports, "FILES_TO_SEND", 0)
+    monkeypatch.setattr(exports, "LINES_A_TASK", 100)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for lines, rows in zip(opened(), expected):
+            plan = physical(lines, capsys)
+            assert shuffles(plan) == 2 and plan.count("REPARTITION_BY_NUM") == 1  # the lines and the metadata
+            assert sorted(map(repr, lines.collect())) == rows
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_lines_are_shuffled_once_to_be_written_by_month(spark, data_root, capsys):
     bill = Bill(spark, f"{data_root}/sf0.001")
     assert shuffles(physical(bill.lines_by_month(), capsys)) == 1
