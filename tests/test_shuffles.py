@@ -43,7 +43,7 @@ def test_metadata_of_many_files_costs_no_other_shuffle_of_lines(spark, data_root
     def opened():
         bill = Bill(spark, f"{data_root}/sf0.001")
         bill.raw_lines = bill.raw_lines.withColumn("line_no", F.col("line_no") * 3000)  # lines of a file in several tasks
-        return bill.lines, bill.loaded_lines()
+        return bill.lines, bill.kept_lines(lambda rows: rows.where("cost > 1")), bill.loaded_lines()
 
     expected = [sorted(map(repr, lines.collect())) for lines in opened()]
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
