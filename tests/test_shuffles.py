@@ -1,5 +1,7 @@
 """How often the lines of a bill are moved: this decides what a large bill takes in memory and disk."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from spendgrid.operators import allocation as AL
@@ -59,6 +61,18 @@ def test_metadata_of_many_files_costs_no_other_shuffle_of_lines(spark, data_root
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_code_of_the_plan_rules_is_short_enough_to_be_compiled(spark, data_root, capsys):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        capsys.readouterr()
+        Bill(spark, f"{data_root}/sf0.001").actuals.explain("codegen")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:\s*(\d+)", capsys.readouterr().out)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sizes and max(sizes) < 8000  # bytes; the JVM interprets longer methods
+
+
 def test_lines_are_shuffled_once_to_be_written_by_month(spark, data_root, capsys):
     bill = Bill(spark, f"{data_root}/sf0.001")
     assert shuffles(physical(bill.lines_by_month(), capsys)) == 1
