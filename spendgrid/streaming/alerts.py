@@ -61,12 +61,14 @@ def alert_batch(files: DataFrame, raw_lines: DataFrame, plan: list[AL.GroupRules
     ingest_increments(files, raw_lines, f"{state_dir}/ingest")
     applied = read_parquet_or_empty(spark, f"{state_dir}/_commits", f"{ATTEMPT} string, {TRY} string").select(ATTEMPT)
     waiting = commits(spark, f"{state_dir}/ingest").select(ATTEMPT, BATCH).join(applied, ATTEMPT, "left_anti").persist()
-    if waiting.isEmpty():
+    attempts = [r[ATTEMPT] for r in waiting.collect()]
+    if not attempts:
         return
     this_try = uuid.uuid4().hex
 
     loaded = read_parquet_or_empty(spark, f"{state_dir}/ingest/lines", f"{LINE_SCHEMA_DDL}, {ATTEMPT} string")
-    new_lines = loaded.where("billing_month IS NOT NULL").join(waiting, ATTEMPT, "left_semi")
+    # Named attempts are folders: the lines of earlier batches are not read again.
+    new_lines = loaded.where(F.col("billing_month").isNotNull() & F.col(ATTEMPT).isin(attempts))
     arrivals = spark.read.schema(ARRIVAL_SCHEMA).parquet(f"{state_dir}/arrivals").groupBy("file_id").agg(F.min("arrived_at").alias("arrived_at"))
     costs = (AL.group_line_membership(AL.with_groups(new_lines, plan)).groupBy(*KEY, "file_id").agg(F.sum("cost").alias("cost"))
              .join(arrivals, "file_id").withColumn(TRY, F.lit(this_try)))

@@ -65,14 +65,16 @@ def upsert_batch(files: DataFrame, raw_lines: DataFrame, state_dir: str) -> None
     ingest_increments(files, raw_lines, paths["table"])
     applied = read_parquet_or_empty(spark, paths["commits"], COMMIT_SCHEMA).select(ATTEMPT)
     waiting = commits(spark, paths["table"]).select(ATTEMPT, BATCH).join(applied, ATTEMPT, "left_anti")
-    version = waiting.agg(F.max(BATCH)).first()[0]
-    if version is None:
+    loads = waiting.collect()
+    if not loads:
         return
+    version = max(r[BATCH] for r in loads)
     this_try = f"{version:09d}-{uuid.uuid4().hex[:12]}"
 
     loaded = read_parquet_or_empty(spark, f"{paths['table']}/lines", f"{LINE_SCHEMA_DDL}, {ATTEMPT} string")
     contrib = (
-        loaded.where(F.col("billing_month").isNotNull()).join(waiting, ATTEMPT, "left_semi")
+        # Named attempts are folders: the lines of earlier batches are not read again.
+        loaded.where(F.col("billing_month").isNotNull() & F.col(ATTEMPT).isin([r[ATTEMPT] for r in loads]))
         .groupBy("billing_month", "service_name", "instance_name")
         .agg(
             F.sum(F.col("cost").cast(EXACT_SUM_TYPE)).alias("cost"),

@@ -1,5 +1,6 @@
 """Budget alerts over arriving files."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -61,3 +62,19 @@ def test_one_alert_for_any_batches_and_restarts(spark, scratch, monkeypatch, siz
     assert issued(spark, f"{scratch}/state") == EXPECTED
     run("new-checkpoint")  # offers all files again
     assert issued(spark, f"{scratch}/state") == EXPECTED
+
+
+def test_lines_of_earlier_batches_are_not_read_again(spark, scratch, monkeypatch):
+    files, lines, rules, entries = tables_of(spark)
+    plan, budgets = alerts.AL.read_plan(rules, entries), alerts.BU.monthly_budgets(alerts.BU.budget_entry_validation(entries))
+    plans, with_groups = [], alerts.AL.with_groups
+
+    def noting(new_lines, plan):
+        plans.append(new_lines._jdf.queryExecution().executedPlan().toString())
+        return with_groups(new_lines, plan)
+
+    monkeypatch.setattr(alerts.AL, "with_groups", noting)
+    for start in (0, 4):
+        alerts.alert_batch(files.where(f"file_id BETWEEN {start} AND {start + 3}"), lines, plan, budgets, scratch)
+    assert len(plans) == 2 and all(re.search(r"PartitionFilters: \[.*load_attempt#\d+ (=|IN) ", p) for p in plans)
+    assert issued(spark, scratch) == EXPECTED

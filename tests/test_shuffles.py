@@ -116,3 +116,18 @@ def test_a_line_kept_by_several_filters_is_stored_once(spark, data_root, scratch
     kept = spark.read.parquet(f"{scratch}/out/kept")
     assert kept.where(F.size("filter_ids") > 1).count() > 0
     assert kept.count() == kept.select("file_id", "line_no").distinct().count()
+
+
+def test_lines_written_by_month_take_tasks_by_their_number(spark, monkeypatch, capsys):
+    monkeypatch.setattr(exports, "LINES_A_TASK", 100)
+    monkeypatch.setattr(exports, "BLOCK_BITS", 3)
+    # Invented lines, each twice: 900 of one month, 300 without a month and 20 of another month.
+    lines = spark.sql("SELECT CASE WHEN id < 900 THEN '2024-01' WHEN id >= 1200 THEN '2024-02' END billing_month, id DIV 50 file_id, id line_no, "
+                      "id * 2 cost FROM range(1220) LATERAL VIEW explode(array(1, 2)) AS copy")
+    rows = exports.unique_lines_by_month(lines)
+    plan = physical(rows, capsys)
+    assert shuffles(plan) == 1 and "rangepartitioning" not in plan and ", 25), REPARTITION_BY_NUM" in plan
+    assert sorted(map(repr, rows.collect())) == sorted(map(repr, lines.distinct().collect()))
+    sizes = rows.groupBy("billing_month", F.spark_partition_id()).count().groupBy("billing_month").count().collect()
+    tasks = {r["billing_month"]: r["count"] for r in sizes}
+    assert tasks["2024-01"] > 5 and tasks[None] > 2 and tasks["2024-02"] == 1
